@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.operators import analytics as a
 from ordermill.operators import master as m
+from ordermill.operators import quality as q
 from ordermill.operators import reports as r
 from ordermill.sources.tables import read_inputs, read_table
 
@@ -57,3 +59,134 @@ def profit_by_customer_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_preview(spark: SparkSession, folder: str) -> DataFrame:
     return r.report_preview(_master(spark, folder))
+
+
+# Further breakdowns.
+
+
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return a.order_totals(read_table(spark, folder, "order_lines"))
+
+
+def profit_by_customer_id(spark: SparkSession, folder: str) -> DataFrame:
+    return a.profit_by_customer_id(_master(spark, folder))
+
+
+def profit_by_ship_mode_year(spark: SparkSession, folder: str) -> DataFrame:
+    return a.profit_by_ship_mode_year(_master(spark, folder))
+
+
+def profit_by_category_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    return a.profit_by_category_subcategory(_master(spark, folder))
+
+
+def profit_by_region_year(spark: SparkSession, folder: str) -> DataFrame:
+    return a.profit_by_region_year(_master(spark, folder))
+
+
+def profit_by_segment_year(spark: SparkSession, folder: str) -> DataFrame:
+    return a.profit_by_segment_year(_master(spark, folder))
+
+
+def profit_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return a.profit_by_country(_master(spark, folder))
+
+
+def profit_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return a.profit_by_month(_master(spark, folder))
+
+
+def quantity_by_category_year(spark: SparkSession, folder: str) -> DataFrame:
+    return a.quantity_by_category_year(_master(spark, folder))
+
+
+def loss_lines_by_discount(spark: SparkSession, folder: str) -> DataFrame:
+    return a.loss_lines_by_discount(_master(spark, folder))
+
+
+def top_customers_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return a.top_customers_per_year(_master(spark, folder))
+
+
+def top_products_by_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return a.top_products_by_lines(_master(spark, folder))
+
+
+def yoy_profit_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return a.yoy_profit_by_category(_master(spark, folder))
+
+
+def customer_order_span(spark: SparkSession, folder: str) -> DataFrame:
+    return a.customer_order_span(read_table(spark, folder, "order_lines"))
+
+
+def ship_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return a.ship_delay_by_mode(read_table(spark, folder, "order_lines"))
+
+
+# Input checks and report consistency.
+def _inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    lines, customers, products = read_inputs(spark, folder)
+    return {"order_lines": lines, "customers": customers, "products": products}
+
+
+def parse_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return q.parse_order_dates(read_table(spark, folder, "order_lines"))
+
+
+def parse_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return q.parse_prices(read_table(spark, folder, "order_lines"))
+
+
+def audit_missing(spark: SparkSession, folder: str) -> DataFrame:
+    return q.audit_missing(read_table(spark, folder, "order_lines"))
+
+
+def check_empty(spark: SparkSession, folder: str) -> DataFrame:
+    return q.check_empty(_inputs(spark, folder))
+
+
+def check_null_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return q.check_null_columns(_inputs(spark, folder))
+
+
+def profile_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    return q.profile_inputs(_inputs(spark, folder))
+
+
+def ship_before_order(spark: SparkSession, folder: str) -> DataFrame:
+    return q.ship_before_order(read_table(spark, folder, "order_lines"))
+
+
+def exact_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return q.exact_duplicate_lines(read_table(spark, folder, "order_lines"))
+
+
+def quarantine_bad_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return q.quarantine_bad_order_lines(read_table(spark, folder, "order_lines"))
+
+
+def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return q.orphan_order_lines(*read_inputs(spark, folder))
+
+
+def duplicate_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return q.duplicate_keys(read_table(spark, folder, "customers"),
+                            read_table(spark, folder, "order_lines"), "customer_id")
+
+
+def duplicate_product_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return q.duplicate_keys(read_table(spark, folder, "products"),
+                            read_table(spark, folder, "order_lines"), "product_id")
+
+
+def shared_customer_names(spark: SparkSession, folder: str) -> DataFrame:
+    return q.shared_customer_names(read_table(spark, folder, "customers"))
+
+
+def reconcile_report_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return q.reconcile_report_totals(_master(spark, folder))
+
+
+def reconcile_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return q.reconcile_line_counts(_master(spark, folder))
