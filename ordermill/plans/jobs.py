@@ -13,6 +13,9 @@ from ordermill.operators import analytics as a
 from ordermill.operators import master as m
 from ordermill.operators import quality as q
 from ordermill.operators import reports as r
+from ordermill.plans import runs
+from ordermill.sinks.dated_csv import read_dated_csv, write_dated_csv
+from ordermill.sources import landing, scan
 from ordermill.sources.tables import read_inputs, read_table
 
 
@@ -190,3 +193,58 @@ def reconcile_report_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     return q.reconcile_line_counts(_master(spark, folder))
+
+
+# Landed raw files and whole runs.
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landed_files")
+
+
+def input_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.input_manifest(_landed(spark, folder))
+
+
+def scan_orders_json(spark: SparkSession, folder: str) -> DataFrame:
+    return scan.scan_orders(_landed(spark, folder))
+
+
+def scan_customers_xlsx(spark: SparkSession, folder: str) -> DataFrame:
+    return scan.scan_customers(_landed(spark, folder))
+
+
+def scan_products_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return scan.scan_products(_landed(spark, folder))
+
+
+def quarantine_unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
+    return scan.quarantine_unreadable_files(_landed(spark, folder))
+
+
+def dedupe_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.dedupe_resent_files(_landed(spark, folder))
+
+
+def guarded_load(spark: SparkSession, folder: str) -> DataFrame:
+    return scan.guarded_load(_landed(spark, folder))
+
+
+def validate_reports(spark: SparkSession, folder: str, min_rows: int = 2) -> DataFrame:
+    """Row and column checks of the seven reports; writes nothing."""
+    return runs.validate_reports(_master(spark, folder).select(*r.report_columns()), min_rows)
+
+
+def publish_reports(spark: SparkSession, folder: str, root: str, run_date) -> DataFrame:
+    """Publish mode over the stored tables: seven dated CSV snapshots under ``root``."""
+    return runs.publish_reports(runs.tables_inputs(spark, folder), root, run_date)
+
+
+def publish_reports_from_landing(spark: SparkSession, folder: str, root: str, run_date) -> DataFrame:
+    """Publish mode over the landed raw files of ``folder``."""
+    return runs.publish_reports_from_landing(_landed(spark, folder), root, run_date)
+
+
+def dated_csv_sink(spark: SparkSession, folder: str, root: str, run_date) -> DataFrame:
+    """Write R1 as a dated snapshot and read it back from exactly that folder."""
+    report = r.customer_product_counts(_master(spark, folder))
+    path = write_dated_csv(report, root, "customer_product_counts", run_date)
+    return read_dated_csv(spark, path, report.schema)
