@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import analytics as a
+from ordermill.operators import approx, entity, snapshots
 from ordermill.operators import master as m
 from ordermill.operators import quality as q
 from ordermill.operators import reports as r
-from ordermill.plans import runs
+from ordermill.plans import incremental, runs
 from ordermill.sinks.dated_csv import read_dated_csv, write_dated_csv
 from ordermill.sources import landing, scan
 from ordermill.sources.tables import read_inputs, read_table
@@ -248,3 +249,32 @@ def dated_csv_sink(spark: SparkSession, folder: str, root: str, run_date) -> Dat
     report = r.customer_product_counts(_master(spark, folder))
     path = write_dated_csv(report, root, "customer_product_counts", run_date)
     return read_dated_csv(spark, path, report.schema)
+
+
+# Estimates and entity resolution.
+def approx_distinct_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_year(read_table(spark, folder, "order_lines"))
+
+
+def approx_profit_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_profit_quantiles_by_category(_master(spark, folder))
+
+
+def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_products(read_table(spark, folder, "order_lines"))
+
+
+def customer_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return entity.customer_entity_resolution(read_table(spark, folder, "customers"))
+
+
+def incremental_agg_table_year(spark: SparkSession, folder: str, store_folder: str) -> DataFrame:
+    """Merge the order lines month by month of arrival into totals kept in ``store_folder``."""
+    lines, customers, products = read_inputs(spark, folder)
+    return incremental.merge_by_received_month(
+        lines, customers, products, incremental.TotalsStore(spark, store_folder))
+
+
+def snapshot_diff_profit_by_customer(spark: SparkSession, folder: str, cutoff) -> DataFrame:
+    """R6 before ``cutoff`` (by arrival) against R6 over all lines, per customer name."""
+    return snapshots.profit_by_customer_change(*read_inputs(spark, folder), cutoff)
