@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -238,15 +238,17 @@ def reconcile_report_totals(master: DataFrame) -> DataFrame:
     """
     fine_keys = PROFIT_REPORT_KEYS["agg_table_year"]
     fine = master.groupBy(*fine_keys).agg(F.sum("profit").alias("s"))
-    master_total = master.agg(F.sum("profit").cast(SUM_TYPE).alias("master_total"),
-                              F.lit(1).alias("_k"))
-    parts = []
+    parts = [master.agg(F.lit("master").alias("report"), F.lit(0).cast("bigint").alias("n_groups"),
+                        F.sum("profit").cast(SUM_TYPE).alias("raw_total"))]
     for name, keys in PROFIT_REPORT_KEYS.items():
         groups = fine.groupBy(*keys).agg(F.sum("s").alias("g"))
         parts.append(groups.agg(F.lit(name).alias("report"), _n().alias("n_groups"),
                                 F.sum("g").cast(SUM_TYPE).alias("raw_total")))
-    per_report = reduce(DataFrame.unionByName, parts).withColumn("_k", F.lit(1))
-    out = per_report.join(F.broadcast(master_total), "_k")
+    # Six summary rows: the master total is spread to the report rows by a window.
+    everyone = Window.partitionBy()
+    total = F.max(F.when(F.col("report") == "master", F.col("raw_total"))).over(everyone)
+    out = (reduce(DataFrame.unionByName, parts).withColumn("master_total", total)
+           .where(F.col("report") != "master"))
     return out.select("report", "n_groups", "raw_total", "master_total",
                       F.col("raw_total").eqNullSafe(F.col("master_total")).alias("matches"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import analytics as a
-from ordermill.operators import approx, entity, snapshots
+from ordermill.operators import approx, entity, models, snapshots
 from ordermill.operators import master as m
 from ordermill.operators import quality as q
 from ordermill.operators import reports as r
@@ -278,3 +278,16 @@ def incremental_agg_table_year(spark: SparkSession, folder: str, store_folder: s
 def snapshot_diff_profit_by_customer(spark: SparkSession, folder: str, cutoff) -> DataFrame:
     """R6 before ``cutoff`` (by arrival) against R6 over all lines, per customer name."""
     return snapshots.profit_by_customer_change(*read_inputs(spark, folder), cutoff)
+
+
+# Models.
+def loss_line_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.loss_line_classifier(_master(spark, folder))
+
+
+def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_value_clusters(_master(spark, folder))
+
+
+def profit_forecast_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return models.profit_forecast_by_category(_master(spark, folder))
