@@ -11,16 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions import day_first_date, money, plain_price, profit_decimal
+from ordermill.functions import (day_first_date, money, plain_price, profit_decimal,
+                                 strip_white_space)
 from ordermill.operators.master import MASTER_CTE, TYPED_LINES_CTE
 from ordermill.operators.reports import profit_total
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
-    """Per order over the raw lines: lines, total parsed price, rounded total profit."""
+    """Per order over the raw lines: lines, total parsed price, rounded total profit.
+
+    Prices are summed exactly as decimals of their text and converted once, so
+    the total does not depend on how lines are spread over tasks.
+    """
+    price = plain_price("price")
+    exact = F.when(price.isNotNull(), strip_white_space("price").try_cast("decimal(38,12)"))
     return (lines.groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.sum(plain_price("price")).alias("total_price"),
+                 F.sum(exact).cast("double").alias("total_price"),
                  money(F.sum(profit_decimal("profit"))).alias("TotalProfit")))
 
 
@@ -155,9 +162,12 @@ _M = "WITH " + MASTER_CTE + "\n"
 _T = "WITH " + TYPED_LINES_CTE + "\n"
 _MONEY = "CAST(round(sum(profit), 2) AS DOUBLE)"
 
-ORDER_TOTALS_SQL = _T + f"""SELECT order_id, count(*) AS n_lines, sum(price) AS total_price,
-       {_MONEY} AS TotalProfit
-FROM typed GROUP BY ALL"""
+ORDER_TOTALS_SQL = r"""SELECT order_id, count(*) AS n_lines,
+       CAST(sum(CASE WHEN regexp_full_match(regexp_replace(price, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
+                     THEN CAST(regexp_replace(price, '^\s+|\s+$', '', 'g') AS DECIMAL(38,12)) END) AS DOUBLE)
+         AS total_price,
+       CAST(round(sum(TRY_CAST(profit AS DECIMAL(18,6))), 2) AS DOUBLE) AS TotalProfit
+FROM order_lines GROUP BY ALL"""
 
 PROFIT_BY_CUSTOMER_ID_SQL = _M + f"""SELECT customer_id, {_MONEY} AS TotalProfit, count(*) AS n_lines
 FROM master GROUP BY ALL ORDER BY TotalProfit DESC NULLS LAST, customer_id"""

@@ -50,7 +50,8 @@ def heavy_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
             .select("product_id", (F.col("n") / F.lit(float(total))).alias("est_share")))
 
 
-# Reference SQL (DuckDB) with exact counts and quantiles, for tolerance checks.
+# Reference SQL (DuckDB): exact counts and quantiles the estimates are held against
+# within their tolerances, and the exact heavy-product shares.
 APPROX_DISTINCT_CUSTOMERS_BY_YEAR_SQL = "WITH " + TYPED_LINES_CTE + """
 SELECT CAST(year(order_date) AS INTEGER) AS year,
        CAST(count(DISTINCT customer_id) AS DOUBLE) AS n_customers_est
