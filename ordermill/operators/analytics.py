@@ -108,18 +108,16 @@ def top_customers_per_year(master: DataFrame, k: int = 10) -> DataFrame:
 def top_products_by_lines(master: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` product names with most master rows, ties at the boundary kept.
 
-    The k-th largest count comes from a distributed top-k (each task keeps its
-    own k best); only names at or above it are ranked.
+    Spark plans ``rank() <= k`` over the unpartitioned ranking with a partial
+    group limit on every task, so only each task's top rows (ties kept) meet
+    in the final single-partition ranking.
     """
     counts = (master.where(F.col("product_name").isNotNull())
               .groupBy(F.col("product_name").alias("ProductName"))
               .agg(F.count(F.lit(1)).alias("n_lines")))
-    threshold = (counts.orderBy(F.col("n_lines").desc()).limit(k)
-                 .agg(F.min("n_lines").alias("threshold")))
-    kept = counts.join(F.broadcast(threshold), F.col("n_lines") >= F.col("threshold")).drop("threshold")
-    # An unpartitioned window here only sees names at or above the k-th count.
-    ranked = kept.withColumn("rank", F.rank().over(Window.orderBy(F.col("n_lines").desc())))
-    return ranked.select("ProductName", "n_lines", F.col("rank").cast("int").alias("rank"))
+    ranked = counts.withColumn("rank", F.rank().over(Window.orderBy(F.col("n_lines").desc())))
+    return (ranked.where(F.col("rank") <= k)
+            .select("ProductName", "n_lines", F.col("rank").cast("int").alias("rank")))
 
 
 def yoy_profit_by_category(master: DataFrame) -> DataFrame:

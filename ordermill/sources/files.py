@@ -3,7 +3,6 @@
 ``mapInArrow`` hands each task Arrow batches of (file_path, body); the task
 decodes its files and emits one row per record plus exactly one status row
 per file, so the scan and the list of unreadable files come from one pass.
-Files are spread over tasks by path before decoding.
 """
 
 from __future__ import annotations
@@ -51,8 +50,9 @@ def _map_decoder(files: DataFrame, columns: tuple[str, ...], decode) -> DataFram
                 yield pa.RecordBatch.from_arrays([pa.array(col, pa.string()) for col in out],
                                                  names=names)
 
-    spread = files.select("file_path", "body").repartition("file_path")
-    return spread.mapInArrow(run, _decoded_schema(columns))
+    # No shuffle of the bodies: the listing's own partitions (binaryFile packs
+    # files by size, a stored listing by row group) already spread the files.
+    return files.select("file_path", "body").mapInArrow(run, _decoded_schema(columns))
 
 
 def decode_customer_workbooks(files: DataFrame) -> DataFrame:
