@@ -414,3 +414,23 @@ def _reconcile_report_totals_sql() -> str:
 
 
 RECONCILE_REPORT_TOTALS_SQL = _reconcile_report_totals_sql()
+
+
+def null_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is null (the filter is pushed to the scan)."""
+    return df.where(F.col(f"`{column}`").isNull())
+
+
+def is_empty(df: DataFrame) -> bool:
+    """True when ``df`` has no rows; stops at the first row found."""
+    return df.isEmpty()
+
+
+def row_count_check(df: DataFrame, min_rows: int = 2) -> DataFrame:
+    """One row: the row count and whether it reaches ``min_rows``."""
+    return df.agg(_n().alias("n_rows")).withColumn("passed", F.col("n_rows") >= min_rows)
+
+
+def columns_check(df: DataFrame, required: list[str] | tuple[str, ...]) -> bool:
+    """Every required name is a column of ``df`` (case-sensitive; order and extras ignored)."""
+    return set(required) <= set(df.columns)

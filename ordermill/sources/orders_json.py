@@ -65,10 +65,14 @@ def scan_order_files(files: DataFrame) -> DataFrame:
 def read_order_folder(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
     """Read order files straight from storage with Spark's JSON reader.
 
-    ``json_lines`` selects one object per line (splittable) instead of one
-    array per file.
+    ``json_lines`` selects one object per line, which Spark splits across
+    tasks. A line that is not valid JSON comes back with every field null and
+    is dropped; a badly typed value nulls only its own field.
     """
     df = (spark.read.schema(ORDER_FILE_SCHEMA).option("multiLine", str(not json_lines).lower())
           .option("mode", "PERMISSIVE").json(path))
-    return df.select(F.input_file_name().alias("file_path"),
-                     *[F.col(f"`{f}`").alias(c) for f, c, _ in ORDER_FIELDS])
+    fields = [F.col(f"`{f}`").alias(c) for f, c, _ in ORDER_FIELDS]
+    anything = F.lit(False)
+    for f, _, _ in ORDER_FIELDS:
+        anything = anything | F.col(f"`{f}`").isNotNull()
+    return df.where(anything).select(F.col("_metadata.file_path").alias("file_path"), *fields)
