@@ -23,20 +23,36 @@ class KeyedSnapshotSink:
         self.keys = keys
         self.log_path = f"{self.folder}/_versions"
 
-    def _entries(self, spark: SparkSession) -> list:
+    def _entry(self, spark: SparkSession, batch_id: int):
+        """The log entry of one batch, or None."""
         try:
-            return (spark.read.option("recursiveFileLookup", "true").parquet(self.log_path)
-                    .orderBy("batch_id").collect())
+            return spark.read.parquet(f"{self.log_path}/batch-{batch_id:012d}").first()
         except AnalysisException:
-            return []
+            return None
+
+    def _latest_before(self, spark: SparkSession, batch_id: int):
+        """The newest entry below ``batch_id``; batch ids are consecutive, so this is
+        normally the previous id."""
+        for earlier in range(batch_id - 1, -1, -1):
+            entry = self._entry(spark, earlier)
+            if entry is not None:
+                return entry
+        return None
+
+    def _latest(self, spark: SparkSession):
+        try:
+            log = spark.read.option("recursiveFileLookup", "true").parquet(self.log_path)
+        except AnalysisException:
+            return None
+        return log.orderBy(log.batch_id.desc()).first()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        entries = self._entries(spark)
-        if any(e.batch_id == batch_id for e in entries):
+        if self._entry(spark, batch_id) is not None:
             return
-        if entries:
-            previous = spark.read.parquet(entries[-1].version)
+        last = self._latest_before(spark, batch_id)
+        if last is not None:
+            previous = spark.read.parquet(last.version)
             same_key = reduce(lambda a, b: a & b,
                               [previous[k].eqNullSafe(batch[k]) for k in self.keys])
             merged = previous.join(batch, same_key, "left_anti").unionByName(batch)
@@ -49,9 +65,9 @@ class KeyedSnapshotSink:
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """The current result; empty with ``schema`` when no batch has been stored."""
-        entries = self._entries(spark)
-        if not entries:
+        last = self._latest(spark)
+        if last is None:
             if schema is None:
                 raise FileNotFoundError(f"no stored result under {self.folder}")
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(entries[-1].version)
+        return spark.read.parquet(last.version)
