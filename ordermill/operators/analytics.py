@@ -241,3 +241,49 @@ SHIP_DELAY_BY_MODE_SQL = _T + """SELECT ship_mode, count(*) AS n_lines,
        CAST(max(ship_date - order_date) AS INTEGER) AS max_days,
        avg(ship_date - order_date) AS avg_days
 FROM typed WHERE order_date IS NOT NULL AND ship_date IS NOT NULL GROUP BY ALL"""
+
+
+def profit_by_product(master: DataFrame) -> DataFrame:
+    """All-time profit and lines per product name, highest profit first."""
+    return (_profit_and_lines(master, F.col("product_name").alias("ProductName"))
+            .orderBy(F.col("TotalProfit").desc_nulls_last(), F.col("ProductName").asc_nulls_first()))
+
+
+def profit_by_state_year(master: DataFrame) -> DataFrame:
+    """Profit and lines per customer state and order year."""
+    return _profit_and_lines(master, F.col("customer_state").alias("State"), "year")
+
+
+def repeat_customers_by_year(lines: DataFrame) -> DataFrame:
+    """Per order year: customer keys ordering, those who also ordered the year before, and the rate.
+
+    Lines are reduced to distinct (customer, year) pairs first, so a customer
+    with a huge number of lines contributes one row per year to the join.
+    """
+    pairs = (lines.select("customer_id", F.year(day_first_date("order_date")).alias("year"))
+             .where(F.col("customer_id").isNotNull() & F.col("year").isNotNull()).distinct())
+    before = pairs.select("customer_id", (F.col("year") + 1).alias("year"),
+                          F.lit(True).alias("ordered_before"))
+    flagged = pairs.join(before, ["customer_id", "year"], "left")
+    return (flagged.groupBy("year")
+            .agg(F.count(F.lit(1)).alias("n_customers"),
+                 F.count("ordered_before").alias("n_repeat"))
+            .withColumn("repeat_rate", (F.col("n_repeat") / F.col("n_customers")).cast("double")))
+
+
+PROFIT_BY_PRODUCT_SQL = _M + f"""SELECT product_name AS ProductName, {_MONEY} AS TotalProfit,
+       count(*) AS n_lines
+FROM master GROUP BY ALL ORDER BY TotalProfit DESC NULLS LAST, ProductName NULLS FIRST"""
+
+PROFIT_BY_STATE_YEAR_SQL = _M + f"""SELECT customer_state AS State, year, {_MONEY} AS TotalProfit,
+       count(*) AS n_lines
+FROM master GROUP BY ALL"""
+
+REPEAT_CUSTOMERS_BY_YEAR_SQL = _T + """, pairs AS (
+  SELECT DISTINCT customer_id, CAST(year(order_date) AS INTEGER) AS year FROM typed
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+)
+SELECT a.year, count(*) AS n_customers, count(b.customer_id) AS n_repeat,
+       CAST(count(b.customer_id) AS DOUBLE) / count(*) AS repeat_rate
+FROM pairs a LEFT JOIN pairs b ON a.customer_id = b.customer_id AND b.year = a.year - 1
+GROUP BY a.year"""

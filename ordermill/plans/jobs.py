@@ -291,3 +291,15 @@ def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def profit_forecast_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return models.profit_forecast_by_category(_master(spark, folder))
+
+
+def profit_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return a.profit_by_product(_master(spark, folder))
+
+
+def profit_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
+    return a.profit_by_state_year(_master(spark, folder))
+
+
+def repeat_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return a.repeat_customers_by_year(read_table(spark, folder, "order_lines"))

@@ -22,6 +22,9 @@ EXACT = [
     ("top_products_by_lines", a.TOP_PRODUCTS_BY_LINES_SQL, False),
     ("yoy_profit_by_category", a.YOY_PROFIT_BY_CATEGORY_SQL, False),
     ("customer_order_span", a.CUSTOMER_ORDER_SPAN_SQL, False),
+    ("profit_by_product", a.PROFIT_BY_PRODUCT_SQL, True),
+    ("profit_by_state_year", a.PROFIT_BY_STATE_YEAR_SQL, False),
+    ("repeat_customers_by_year", a.REPEAT_CUSTOMERS_BY_YEAR_SQL, False),
 ]
 
 
