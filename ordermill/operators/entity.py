@@ -44,7 +44,13 @@ def contact_edges(customers: DataFrame) -> DataFrame:
 
 
 def connected_keys(edges: DataFrame, keys: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest key of each component for every key, by min-label propagation."""
+    """Smallest key of each component for every key, by min-label propagation.
+
+    Each round every token takes the smallest label among its keys and every
+    key the smallest label among its tokens; then each key also takes the
+    label of its label (pointer jumping), which halves long chains, so the
+    number of rounds grows with the logarithm of a component's diameter.
+    """
     checkpoint_root(edges.sparkSession)
     labels = keys.select("customer_id", F.col("customer_id").alias("label"))
     for round_no in range(max_rounds):
@@ -52,9 +58,15 @@ def connected_keys(edges: DataFrame, keys: DataFrame, max_rounds: int = 100) ->
                        .groupBy("token").agg(F.min("label").alias("tl")))
         proposed = (edges.join(token_label, "token")
                     .groupBy("customer_id").agg(F.min("tl").alias("pl")))
-        new = (labels.join(proposed, "customer_id", "left")
-               .select("customer_id", F.least("label", F.coalesce("pl", "label")).alias("label"),
-                       (F.coalesce("pl", "label") < F.col("label")).alias("changed"))
+        spread = labels.join(proposed, "customer_id", "left").select(
+            "customer_id", F.col("label").alias("old"),
+            F.least("label", F.coalesce("pl", "label")).alias("label"))
+        hop = spread.select(F.col("customer_id").alias("via"), F.col("label").alias("via_label"))
+        new = (spread.join(hop, spread["label"] == hop["via"], "left")
+               .select("customer_id",
+                       F.least("label", F.coalesce("via_label", "label")).alias("label"), "old")
+               .withColumn("changed", F.col("label") < F.col("old"))
+               .drop("old")
                .checkpoint(eager=True))
         changed = new.where("changed").count()
         labels = new.select("customer_id", "label")

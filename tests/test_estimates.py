@@ -102,6 +102,21 @@ def test_entity_resolution_chains(spark):
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1)}
 
 
+def test_entity_resolution_long_chain(spark):
+    # Made-up contacts for the test: k0-k1 share a phone, k1-k2 an email, and so on.
+    n = 64
+    rows = []
+    for i in range(n):
+        email = f"e{i - i % 2}@x.io"
+        phone = f"55500{(i if i % 2 else max(i - 1, 0)):04d}"
+        rows.append((f"k{i:03d}", email, phone))
+    df = spark.createDataFrame(rows, "customer_id string, email string, phone string")
+    expected = _union_find(rows)
+    got = {r[0]: (r[1], r[2]) for r in rows_of(entity.customer_entity_resolution(df))}
+    assert got == expected
+    assert {v for v in got.values()} == {("k000", n)}
+
+
 def test_incremental_equals_full_report(spark, odd, tmp_path):
     store = str(tmp_path / "store")
     got = rows_of(jobs.incremental_agg_table_year(spark, odd, store))
