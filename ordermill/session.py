@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Remove a job's checkpoint files once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -33,6 +35,12 @@ def build_session(master: str | None = None, app_name: str = "ordermill",
     return builder.getOrCreate()
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    sc = spark.sparkContext
+    return bool(sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; raises when none is set."""
     sc = spark.sparkContext
