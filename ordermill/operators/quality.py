@@ -232,24 +232,34 @@ PROFIT_REPORT_KEYS = {
 def reconcile_report_totals(master: DataFrame) -> DataFrame:
     """Each profit report's unrounded group sums must add up to the master total.
 
-    The master is aggregated once to the finest report grain; every report's
-    groups are rolled up from that, which keeps the check to one shuffle of
-    the master table.
+    One grouping-sets aggregation over the master table produces the groups
+    of all five reports and the grand total (the empty set) in a single pass;
+    the groups are then counted and summed per report.
     """
-    fine_keys = PROFIT_REPORT_KEYS["agg_table_year"]
-    fine = master.groupBy(*fine_keys).agg(F.sum("profit").alias("s"))
-    parts = [master.agg(F.lit("master").alias("report"), F.lit(0).cast("bigint").alias("n_groups"),
-                        F.sum("profit").cast(SUM_TYPE).alias("raw_total"))]
-    for name, keys in PROFIT_REPORT_KEYS.items():
-        groups = fine.groupBy(*keys).agg(F.sum("s").alias("g"))
-        parts.append(groups.agg(F.lit(name).alias("report"), _n().alias("n_groups"),
-                                F.sum("g").cast(SUM_TYPE).alias("raw_total")))
-    # Six summary rows: the master total is spread to the report rows by a window.
+    cols = list(PROFIT_REPORT_KEYS["agg_table_year"])
+    sets = [list(keys) for keys in PROFIT_REPORT_KEYS.values()] + [[]]
+    groups = (master.groupingSets(sets, *cols)
+              .agg(F.sum("profit").alias("s"), F.grouping_id().alias("gid")))
+
+    def gid(keys) -> int:
+        return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
+
+    name = F.lit("master")
+    for report, keys in PROFIT_REPORT_KEYS.items():
+        name = F.when(F.col("gid") == gid(keys), F.lit(report)).otherwise(name)
+    per_set = (groups.groupBy("gid")
+               .agg(_n().alias("n_groups"), F.sum("s").cast(SUM_TYPE).alias("raw_total"))
+               .withColumn("report", name))
+    # Every report gets a row, even over an empty master; the grand total is
+    # spread to the (at most six) rows by a window.
+    every = master.sparkSession.createDataFrame(
+        [(r,) for r in (*PROFIT_REPORT_KEYS, "master")], "report string")
     everyone = Window.partitionBy()
     total = F.max(F.when(F.col("report") == "master", F.col("raw_total"))).over(everyone)
-    out = (reduce(DataFrame.unionByName, parts).withColumn("master_total", total)
-           .where(F.col("report") != "master"))
-    return out.select("report", "n_groups", "raw_total", "master_total",
+    out = (every.join(per_set.drop("gid"), "report", "left")
+           .withColumn("master_total", total).where(F.col("report") != "master"))
+    return out.select("report", F.coalesce("n_groups", F.lit(0)).cast("bigint").alias("n_groups"),
+                      "raw_total", "master_total",
                       F.col("raw_total").eqNullSafe(F.col("master_total")).alias("matches"))
 
 

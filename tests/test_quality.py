@@ -60,3 +60,11 @@ def test_write_quarantine_counts_add_up(spark, odd, tmp_path):
                                 str(tmp_path / "clean"), str(tmp_path / "bad"))
     assert counts["clean"] + counts["quarantined"] == counts["input"]
     assert counts["quarantined"] > 0
+
+
+def test_reconciliations_over_empty_master(spark, odd):
+    master = jobs._master(spark, odd).limit(0)
+    rows = rows_of(q.reconcile_report_totals(master))
+    assert sorted(r[0] for r in rows) == sorted(q.PROFIT_REPORT_KEYS)
+    assert all(r[1] == 0 and r[2] is None and r[4] is True for r in rows)
+    assert rows_of(q.reconcile_line_counts(master)) == [(0, 0, 0, True)]
