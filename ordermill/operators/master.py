@@ -59,19 +59,37 @@ def product_dimension(products: DataFrame) -> DataFrame:
     )
 
 
-def join_customers(typed_lines: DataFrame, customers: DataFrame) -> DataFrame:
+def _join(df: DataFrame, dim: DataFrame, key: str, hot_key_share: float | None) -> DataFrame:
+    if hot_key_share is None:
+        return df.join(dim, key, "inner")
+    from ordermill.operators.skew import split_hot_join
+    return split_hot_join(df, dim, key, hot_key_share)
+
+
+def join_customers(typed_lines: DataFrame, customers: DataFrame,
+                   hot_key_share: float | None = None) -> DataFrame:
     """Inner equi-join on customer_id; null and unknown keys drop out, repeats multiply."""
-    return typed_lines.join(customer_dimension(customers), "customer_id", "inner")
+    return _join(typed_lines, customer_dimension(customers), "customer_id", hot_key_share)
 
 
-def join_products(df: DataFrame, products: DataFrame) -> DataFrame:
+def join_products(df: DataFrame, products: DataFrame,
+                  hot_key_share: float | None = None) -> DataFrame:
     """Inner equi-join on product_id; null and unknown keys drop out, repeats multiply."""
-    return df.join(product_dimension(products), "product_id", "inner")
+    return _join(df, product_dimension(products), "product_id", hot_key_share)
+
 
+def build_master(lines: DataFrame, customers: DataFrame, products: DataFrame,
+                 hot_key_share: float | None = None) -> DataFrame:
+    """The master table: typed lines joined to customers and products, plus the order year.
 
-def build_master(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The master table: typed lines joined to customers and products, plus the order year."""
-    joined = join_products(join_customers(normalize_orders(lines), customers), products)
+    By default Catalyst picks the join strategy (broadcast for small
+    dimensions, adaptive skew splitting otherwise). ``hot_key_share`` instead
+    joins keys holding at least that share of the lines through a broadcast
+    of only their dimension rows, for dimensions too large to broadcast whole.
+    """
+    typed = normalize_orders(lines)
+    joined = join_products(join_customers(typed, customers, hot_key_share), products,
+                           hot_key_share)
     return joined.withColumn("year", F.year("order_date")).select(*MASTER_COLUMNS)
 
 
