@@ -83,3 +83,23 @@ def customer_entity_resolution(customers: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
     return (labels.join(sizes, "label")
             .select("customer_id", F.col("label").alias("entity_id"), "entity_size"))
+
+
+# Reference SQL (DuckDB): components by recursive reachability over shared tokens.
+CUSTOMER_ENTITY_RESOLUTION_SQL = r"""WITH RECURSIVE tokens AS (
+  SELECT customer_id, 'e:' || lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS token
+  FROM customers
+  WHERE regexp_full_match(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '[^@]+@[^@]+')
+  UNION
+  SELECT customer_id, 'p:' || regexp_replace(phone, '[^0-9]', '', 'g')
+  FROM customers WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 7
+), links AS (
+  SELECT DISTINCT a.customer_id AS a, b.customer_id AS b
+  FROM tokens a JOIN tokens b USING (token)
+), reach(a, b) AS (
+  SELECT DISTINCT customer_id, customer_id FROM customers
+  UNION
+  SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a
+)
+SELECT a AS customer_id, min(b) AS entity_id, count(DISTINCT b) AS entity_size
+FROM reach GROUP BY a"""

@@ -93,6 +93,12 @@ def test_entity_resolution_matches_union_find(spark, odd):
     assert got == expected
 
 
+def test_entity_resolution_matches_sql(spark, odd):
+    from conftest import assert_same_rows
+    assert_same_rows(jobs.customer_entity_resolution(spark, odd), odd,
+                     entity.CUSTOMER_ENTITY_RESOLUTION_SQL)
+
+
 def test_entity_resolution_chains(spark):
     # Made-up contacts for the test: A-B share an email, B-C a phone, D stands alone.
     rows = [("A", " X@h.io ", None), ("B", "x@H.io", "(555) 123-4567"), ("C", None, "5551234567"),
