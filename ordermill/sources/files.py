@@ -69,10 +69,14 @@ def file_statuses(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status").isNotNull()).select("file_path", "status")
 
 
+def records_of(decoded: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The record rows of a decoded frame (status rows dropped)."""
+    return decoded.where(F.col("status").isNull()).select("file_path", *columns)
+
+
 def scan_customer_workbooks(files: DataFrame) -> DataFrame:
     """One row of eleven text columns per data row of every workbook's first sheet."""
-    decoded = decode_customer_workbooks(files)
-    return decoded.where(F.col("status").isNull()).select("file_path", *CUSTOMERS_COLUMNS)
+    return records_of(decode_customer_workbooks(files), CUSTOMERS_COLUMNS)
 
 
 # A number for the list price: optional sign, digits with an optional
@@ -80,10 +84,14 @@ def scan_customer_workbooks(files: DataFrame) -> DataFrame:
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def scan_product_csv(files: DataFrame) -> DataFrame:
-    """One row per product record, fields by position; unit_price as double."""
-    decoded = decode_product_csv(files).where(F.col("status").isNull())
+def typed_products(records: DataFrame) -> DataFrame:
+    """Product records with unit_price as double (text that is not a number gives null)."""
     price = F.col("unit_price")
-    return decoded.select(
+    return records.select(
         "file_path", "product_id", "category", "sub_category", "product_name", "state",
         F.when(price.rlike(NUMBER_PATTERN), price.try_cast("double")).alias("unit_price"))
+
+
+def scan_product_csv(files: DataFrame) -> DataFrame:
+    """One row per product record, fields by position; unit_price as double."""
+    return typed_products(records_of(decode_product_csv(files), PRODUCTS_COLUMNS))

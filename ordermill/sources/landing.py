@@ -85,3 +85,25 @@ SELECT s.source, coalesce(p.n_files, 0) > 0 AS present, CAST(coalesce(p.n_files,
        CAST(coalesce(p.n_empty_files, 0) AS BIGINT) AS n_empty_files,
        CAST(coalesce(p.n_bytes, 0) AS BIGINT) AS n_bytes
 FROM s LEFT JOIN p USING (source)"""
+
+
+def path_manifest(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Per source: whether its path exists, its files and their total size; listing only.
+
+    The binaryFile listing reads no file content when only lengths are asked
+    for. It skips zero-byte files, so an existing path with no listed file is
+    present but empty.
+    """
+    from pyspark.errors import AnalysisException
+
+    rows = []
+    for source, path in paths.items():
+        try:
+            listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                       .load(path).select("length"))
+            n_files, n_bytes = listing.agg(F.count(F.lit(1)), F.sum("length")).first()
+            rows.append((source, True, n_files, n_bytes or 0))
+        except AnalysisException:
+            rows.append((source, False, 0, 0))
+    return spark.createDataFrame(rows, "source string, present boolean, n_files bigint, "
+                                       "n_bytes bigint")

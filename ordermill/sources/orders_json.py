@@ -55,11 +55,16 @@ def decode_order_files(files: DataFrame) -> DataFrame:
             .withColumn("status", status))
 
 
+def scan_decoded(decoded: DataFrame) -> DataFrame:
+    """Order objects of already decoded order files, one row each, with file_path."""
+    ok = decoded.where(F.col("status") == "ok")
+    exploded = ok.select("file_path", F.explode("records").alias("r"))
+    return exploded.select("file_path", *[F.col(f"r.`{f}`").alias(c) for f, c, _ in ORDER_FIELDS])
+
+
 def scan_order_files(files: DataFrame) -> DataFrame:
     """One row per order object of the given order files, with its file_path."""
-    decoded = decode_order_files(files).where(F.col("status") == "ok")
-    exploded = decoded.select("file_path", "landed_at", F.explode("records").alias("r"))
-    return exploded.select("file_path", *[F.col(f"r.`{f}`").alias(c) for f, c, _ in ORDER_FIELDS])
+    return scan_decoded(decode_order_files(files))
 
 
 def read_order_folder(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:

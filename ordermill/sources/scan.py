@@ -19,6 +19,47 @@ DATA_COLUMNS = {
 }
 
 
+class Decoded:
+    """Every landed file of the three sources decoded once.
+
+    ``orders`` has one row per file (its objects as an array and a status);
+    ``customers`` and ``products`` have one row per record plus one status
+    row per file. Scans, file statuses and the load summary all derive from
+    these frames, so a caller that materialises them decodes each file once.
+    """
+
+    def __init__(self, orders: DataFrame, customers: DataFrame, products: DataFrame):
+        self.orders, self.customers, self.products = orders, customers, products
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "Decoded":
+        return cls(oj.decode_order_files(of_source(files, "orders")),
+                   wf.decode_customer_workbooks(of_source(files, "customers")),
+                   wf.decode_product_csv(of_source(files, "products")))
+
+    def materialised(self) -> "Decoded":
+        """Checkpoint each frame to the shared folder (or persist when none is set)."""
+        from pyspark import StorageLevel
+
+        from ordermill.session import has_checkpoint_dir
+        spark = self.orders.sparkSession
+        keep = ((lambda df: df.checkpoint(eager=True)) if has_checkpoint_dir(spark)
+                else (lambda df: df.persist(StorageLevel.MEMORY_AND_DISK)))
+        return Decoded(keep(self.orders), keep(self.customers), keep(self.products))
+
+    def scan(self, source: str) -> DataFrame:
+        if source == "orders":
+            return oj.scan_decoded(self.orders)
+        if source == "customers":
+            return wf.records_of(self.customers, CUSTOMERS_COLUMNS)
+        return wf.typed_products(wf.records_of(self.products, PRODUCTS_COLUMNS))
+
+    def statuses(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, [
+            self.orders.select("file_path", "status"),
+            wf.file_statuses(self.customers), wf.file_statuses(self.products)])
+
+
 def scan_orders(files: DataFrame) -> DataFrame:
     return oj.scan_order_files(of_source(files, "orders"))
 
@@ -36,20 +77,21 @@ SCANNERS = {"orders": scan_orders, "customers": scan_customers, "products": scan
 
 def file_statuses(files: DataFrame) -> DataFrame:
     """Per landed file of the three sources: what its reader made of it."""
-    orders = oj.decode_order_files(of_source(files, "orders")).select("file_path", "status")
-    customers = wf.file_statuses(wf.decode_customer_workbooks(of_source(files, "customers")))
-    products = wf.file_statuses(wf.decode_product_csv(of_source(files, "products")))
-    return reduce(DataFrame.unionByName, [orders, customers, products])
+    return Decoded.of(files).statuses()
 
 
-def quarantine_unreadable_files(files: DataFrame) -> DataFrame:
-    """Landed files whose reader yields no rows, with the first reason that holds."""
+def unreadable_from(files: DataFrame, decoded: Decoded) -> DataFrame:
     meta = files.select("file_path", "source", "file_format")
-    bad = file_statuses(files).where(F.col("status") != "ok")
+    bad = decoded.statuses().where(F.col("status") != "ok")
     return (meta.join(bad, "file_path")
             .select("file_path", "source", "file_format", F.col("status").alias("reason")))
 
 
+def quarantine_unreadable_files(files: DataFrame) -> DataFrame:
+    """Landed files whose reader yields no rows, with the first reason that holds."""
+    return unreadable_from(files, Decoded.of(files))
+
+
 def _summary(name: str, scanned: DataFrame) -> DataFrame:
     cols = DATA_COLUMNS[name]
     wide = scanned.agg(F.count(F.lit(1)).alias("n_rows"),
@@ -64,11 +106,12 @@ def _summary(name: str, scanned: DataFrame) -> DataFrame:
         ((F.col("n_rows") > 0) & (F.size(nulls) == len(cols))).alias("unreadable"))
 
 
-def guarded_load(files: DataFrame) -> DataFrame:
+def guarded_load(files: DataFrame, decoded: Decoded | None = None) -> DataFrame:
     """Per source: files, rows read, all-null columns, status and the run verdict."""
     spark = files.sparkSession
+    decoded = decoded or Decoded.of(files)
     n_files = files.groupBy("source").agg(F.count(F.lit(1)).alias("n_files"))
-    sums = reduce(DataFrame.unionByName, [_summary(s, SCANNERS[s](files)) for s in SOURCES])
+    sums = reduce(DataFrame.unionByName, [_summary(s, decoded.scan(s)) for s in SOURCES])
     every = spark.createDataFrame([(s,) for s in SOURCES], "source string")
     out = every.join(n_files, "source", "left").join(sums, "source", "left")
     n_f = F.coalesce("n_files", F.lit(0)).cast("bigint")

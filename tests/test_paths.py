@@ -92,3 +92,12 @@ def test_small_checks(spark, odd):
     assert q.columns_check(lines, ["order_id", "ship_date"])
     assert not q.columns_check(lines, ["Customer Name"])
     assert q.columns_check(lines, [])
+
+
+def test_path_manifest(spark, landing, tmp_path):
+    from ordermill.sources.landing import path_manifest
+    rows = {r[0]: r[1:] for r in rows_of(path_manifest(spark, {
+        "orders": f"{landing}/orders", "customers": f"{landing}/customers",
+        "products": str(tmp_path / "absent")}))}
+    assert rows["orders"][0] is True and rows["orders"][1] > 0 and rows["orders"][2] > 0
+    assert rows["products"] == (False, 0, 0)
