@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import (day_first_date, money, plain_price, profit_decimal,
                                  strip_white_space)
+from ordermill.functions.sql_text import plain_price_sql, profit_sql
 from ordermill.operators.master import MASTER_CTE, TYPED_LINES_CTE
 from ordermill.operators.reports import profit_total
 
@@ -160,11 +161,9 @@ _M = "WITH " + MASTER_CTE + "\n"
 _T = "WITH " + TYPED_LINES_CTE + "\n"
 _MONEY = "CAST(round(sum(profit), 2) AS DOUBLE)"
 
-ORDER_TOTALS_SQL = r"""SELECT order_id, count(*) AS n_lines,
-       CAST(sum(CASE WHEN regexp_full_match(regexp_replace(price, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
-                     THEN CAST(regexp_replace(price, '^\s+|\s+$', '', 'g') AS DECIMAL(38,12)) END) AS DOUBLE)
-         AS total_price,
-       CAST(round(sum(TRY_CAST(profit AS DECIMAL(18,6))), 2) AS DOUBLE) AS TotalProfit
+ORDER_TOTALS_SQL = f"""SELECT order_id, count(*) AS n_lines,
+       CAST(sum({plain_price_sql("price", "DECIMAL(38,12)")}) AS DOUBLE) AS total_price,
+       CAST(round(sum({profit_sql("profit")}), 2) AS DOUBLE) AS TotalProfit
 FROM order_lines GROUP BY ALL"""
 
 PROFIT_BY_CUSTOMER_ID_SQL = _M + f"""SELECT customer_id, {_MONEY} AS TotalProfit, count(*) AS n_lines

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import day_first_date, plain_price, profit_decimal
+from ordermill.functions.sql_text import day_first_date_sql, plain_price_sql, profit_sql
 
 TYPED_ORDER_COLUMNS = (
     "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
@@ -101,18 +102,15 @@ def register_master(master: DataFrame, name: str = "master_table") -> DataFrame:
 
 # Reference SQL (DuckDB) for the typing rules and the master table, over views
 # named order_lines, customers and products.
-TYPED_LINES_CTE = r"""
+TYPED_LINES_CTE = f"""
 typed AS (
   SELECT row_id, order_id,
-         CASE WHEN regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-              THEN CAST(try_strptime(order_date, '%d/%m/%Y') AS DATE) END AS order_date,
-         CASE WHEN regexp_full_match(ship_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-              THEN CAST(try_strptime(ship_date, '%d/%m/%Y') AS DATE) END AS ship_date,
+         {day_first_date_sql("order_date")} AS order_date,
+         {day_first_date_sql("ship_date")} AS ship_date,
          ship_mode, customer_id, product_id, quantity,
-         CASE WHEN regexp_full_match(regexp_replace(price, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
-              THEN CAST(regexp_replace(price, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS price,
+         {plain_price_sql("price")} AS price,
          discount,
-         TRY_CAST(profit AS DECIMAL(18,6)) AS profit
+         {profit_sql("profit")} AS profit
   FROM order_lines
 )"""
 

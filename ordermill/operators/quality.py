@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 
 from ordermill.functions import SUM_TYPE, day_first_date, plain_price, profit_decimal
 from ordermill.operators import reports as rep
+from ordermill.functions.sql_text import day_first_date_sql, plain_price_sql, profit_sql
 from ordermill.operators.master import MASTER_CTE, TYPED_LINES_CTE, normalize_orders
 
 BUSINESS_COLUMNS = (
@@ -278,38 +279,33 @@ def reconcile_line_counts(master: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) over views order_lines, customers, products.
 _T = "WITH " + TYPED_LINES_CTE + "\n"
-_DATE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
-         "THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END")
-_PRICE = (r"CASE WHEN regexp_full_match(regexp_replace({c}, '^\s+|\s+$', '', 'g'), "
-          r"'[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS DOUBLE) END")
-
 PARSE_ORDER_DATES_SQL = f"""WITH texts AS (
   SELECT order_date AS t, 1 AS o, 0 AS s FROM order_lines
   UNION ALL SELECT ship_date, 0, 1 FROM order_lines
 )
-SELECT t AS raw_text, {_DATE.format(c='t')} AS parsed,
+SELECT t AS raw_text, {day_first_date_sql("t")} AS parsed,
        CAST(sum(o) AS BIGINT) AS n_order, CAST(sum(s) AS BIGINT) AS n_ship
 FROM texts WHERE t IS NOT NULL GROUP BY t"""
 
-PARSE_PRICES_SQL = f"""SELECT price AS raw_text, {_PRICE.format(c='price')} AS parsed,
+PARSE_PRICES_SQL = f"""SELECT price AS raw_text, {plain_price_sql("price")} AS parsed,
        count(*) AS n_rows
 FROM order_lines WHERE price IS NOT NULL GROUP BY price"""
 
 AUDIT_MISSING_SQL = f"""SELECT 'order_date' AS column_name, count(*) AS n_rows,
        count(*) FILTER (WHERE order_date IS NULL) AS n_missing,
-       count(*) FILTER (WHERE order_date IS NOT NULL AND {_DATE.format(c='order_date')} IS NULL) AS n_unparsable
+       count(*) FILTER (WHERE order_date IS NOT NULL AND {day_first_date_sql("order_date")} IS NULL) AS n_unparsable
 FROM order_lines
 UNION ALL
 SELECT 'ship_date', count(*), count(*) FILTER (WHERE ship_date IS NULL),
-       count(*) FILTER (WHERE ship_date IS NOT NULL AND {_DATE.format(c='ship_date')} IS NULL)
+       count(*) FILTER (WHERE ship_date IS NOT NULL AND {day_first_date_sql("ship_date")} IS NULL)
 FROM order_lines
 UNION ALL
 SELECT 'price', count(*), count(*) FILTER (WHERE price IS NULL),
-       count(*) FILTER (WHERE price IS NOT NULL AND {_PRICE.format(c='price')} IS NULL)
+       count(*) FILTER (WHERE price IS NOT NULL AND {plain_price_sql("price")} IS NULL)
 FROM order_lines
 UNION ALL
 SELECT 'profit', count(*), count(*) FILTER (WHERE profit IS NULL),
-       count(*) FILTER (WHERE profit IS NOT NULL AND TRY_CAST(profit AS DECIMAL(18,6)) IS NULL)
+       count(*) FILTER (WHERE profit IS NOT NULL AND {profit_sql("profit")} IS NULL)
 FROM order_lines"""
 
 CHECK_EMPTY_SQL = """SELECT 'order_lines' AS table_name, count(*) AS n_rows, count(*) = 0 AS is_empty FROM order_lines
@@ -330,9 +326,9 @@ HAVING count(*) > 1"""
 QUARANTINE_BAD_ORDER_LINES_SQL = """SELECT row_id, order_id, order_date, ship_date, price, customer_id, product_id, profit,
        source_file, reasons FROM (
   SELECT *, list_filter([
-    CASE WHEN """ + _DATE.format(c="order_date") + """ IS NULL THEN 'order_date' END,
-    CASE WHEN """ + _DATE.format(c="ship_date") + """ IS NULL THEN 'ship_date' END,
-    CASE WHEN """ + _PRICE.format(c="price") + """ IS NULL THEN 'price' END,
+    CASE WHEN """ + day_first_date_sql("order_date") + """ IS NULL THEN 'order_date' END,
+    CASE WHEN """ + day_first_date_sql("ship_date") + """ IS NULL THEN 'ship_date' END,
+    CASE WHEN """ + plain_price_sql("price") + """ IS NULL THEN 'price' END,
     CASE WHEN customer_id IS NULL THEN 'customer_id' END,
     CASE WHEN product_id IS NULL THEN 'product_id' END,
     CASE WHEN profit IS NULL THEN 'profit' END], lambda x: x IS NOT NULL) AS reasons
