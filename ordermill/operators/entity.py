@@ -3,7 +3,8 @@
 Keys and contact tokens form a bipartite graph; connected components are
 found by min-label propagation, a sequence of joins and grouped minimums.
 Each round's labels are checkpointed to the shared checkpoint folder, which
-keeps the plan short and lets a lost executor recompute one round only. A
+keeps the plan short and lets a lost executor recompute one round only (when
+the session names no checkpoint folder, rounds are persisted instead). A
 token shared by a huge number of keys is handled by the partial aggregation
 of the grouped minimum, never by collecting its keys.
 """
@@ -12,10 +13,11 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.session import checkpoint_root
+from ordermill.session import checkpoint_root, has_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +53,18 @@ def connected_keys(edges: DataFrame, keys: DataFrame, max_rounds: int = 100) ->
     label of its label (pointer jumping), which halves long chains, so the
     number of rounds grows with the logarithm of a component's diameter.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    use_checkpoints = has_checkpoint_dir(spark)
+    if use_checkpoints:
+        checkpoint_root(spark)
+
+    def keep(df: DataFrame) -> DataFrame:
+        if use_checkpoints:
+            return df.checkpoint(eager=True)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
     labels = keys.select("customer_id", F.col("customer_id").alias("label"))
+    kept = []
     for round_no in range(max_rounds):
         token_label = (edges.join(labels, "customer_id")
                        .groupBy("token").agg(F.min("label").alias("tl")))
@@ -66,9 +78,12 @@ def connected_keys(edges: DataFrame, keys: DataFrame, max_rounds: int = 100) ->
                .select("customer_id",
                        F.least("label", F.coalesce("via_label", "label")).alias("label"), "old")
                .withColumn("changed", F.col("label") < F.col("old"))
-               .drop("old")
-               .checkpoint(eager=True))
+               .drop("old"))
+        new = keep(new)
+        kept.append(new)
         changed = new.where("changed").count()
+        if len(kept) > 2:
+            kept.pop(0).unpersist()
         labels = new.select("customer_id", "label")
         log.info("entity round %d: %d labels changed", round_no, changed)
         if changed == 0:

@@ -42,9 +42,13 @@ class Decoded:
         from pyspark import StorageLevel
 
         from ordermill.session import has_checkpoint_dir
-        spark = self.orders.sparkSession
-        keep = ((lambda df: df.checkpoint(eager=True)) if has_checkpoint_dir(spark)
-                else (lambda df: df.persist(StorageLevel.MEMORY_AND_DISK)))
+        use_checkpoints = has_checkpoint_dir(self.orders.sparkSession)
+
+        def keep(df: DataFrame) -> DataFrame:
+            if use_checkpoints:
+                return df.checkpoint(eager=True)
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
+
         return Decoded(keep(self.orders), keep(self.customers), keep(self.products))
 
     def scan(self, source: str) -> DataFrame:
