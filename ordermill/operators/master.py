@@ -129,3 +129,12 @@ master AS (
 
 NORMALIZE_ORDERS_SQL = "WITH " + TYPED_LINES_CTE + "\nSELECT * FROM typed"
 MASTER_TABLE_SQL = "WITH " + MASTER_CTE + "\nSELECT * FROM master"
+
+JOIN_CUSTOMERS_SQL = "WITH " + TYPED_LINES_CTE + """
+SELECT t.*, c.customer_name, c.email, c.phone, c.address, c.segment, c.country, c.city,
+       c.state AS customer_state, c.postal_code, c.region
+FROM typed t JOIN customers c ON t.customer_id = c.customer_id"""
+
+JOIN_PRODUCTS_SQL = "WITH " + TYPED_LINES_CTE + """
+SELECT t.*, p.category, p.sub_category, p.product_name, p.state AS product_state, p.unit_price
+FROM typed t JOIN products p ON t.product_id = p.product_id"""

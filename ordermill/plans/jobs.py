@@ -14,7 +14,7 @@ from ordermill.operators import approx, entity, models, snapshots
 from ordermill.operators import master as m
 from ordermill.operators import quality as q
 from ordermill.operators import reports as r
-from ordermill.plans import incremental, runs
+from ordermill.plans import incremental, runs, sql_reports
 from ordermill.sinks.dated_csv import read_dated_csv, write_dated_csv
 from ordermill.sources import landing, scan
 from ordermill.sources.tables import read_inputs, read_table
@@ -303,3 +303,23 @@ def profit_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return a.repeat_customers_by_year(read_table(spark, folder, "order_lines"))
+
+
+# The dimension joins on their own, and SQL over the registered master view.
+def join_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order lines with their customer rows (inner join on customer_id)."""
+    lines, customers, _ = read_inputs(spark, folder)
+    joined = m.join_customers(m.normalize_orders(lines), customers)
+    return joined.select(*m.TYPED_ORDER_COLUMNS, *m.CUSTOMER_COLUMNS)
+
+
+def join_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order lines with their product rows (inner join on product_id)."""
+    lines, _, products = read_inputs(spark, folder)
+    joined = m.join_products(m.normalize_orders(lines), products)
+    return joined.select(*m.TYPED_ORDER_COLUMNS, *m.PRODUCT_COLUMNS)
+
+
+def sql_master_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit per order year written as Spark SQL over the master_table view."""
+    return sql_reports.sql_report(spark, "profit_by_year", _master(spark, folder))
