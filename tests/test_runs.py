@@ -112,3 +112,16 @@ def test_guarded_load_run_errors(spark):
     files = landed(spark, [("a.json", "orders", "json", b"[]")])
     with pytest.raises(runs.EmptyInputError):
         runs.guarded_load_run(files)
+
+
+def test_read_snapshot_needs_completed_write(spark, tmp_path):
+    from ordermill.sinks.dated_csv import IncompleteSnapshot, read_snapshot
+    df = spark.createDataFrame([("a", "b", 1)], "CustomerName string, ProductName string, Count bigint")
+    write_dated_csv(df, str(tmp_path), "customer_product_counts", DAY)
+    assert rows_of(read_snapshot(spark, str(tmp_path), "customer_product_counts", DAY,
+                                 df.schema)) == [("a", "b", 1)]
+    # A folder left without its marker, as after an interrupted write.
+    broken = dated_path(str(tmp_path), "order_info", DAY)
+    os.makedirs(broken)
+    with pytest.raises(IncompleteSnapshot):
+        read_snapshot(spark, str(tmp_path), "order_info", DAY, df.schema)
