@@ -230,8 +230,8 @@ def guarded_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_reports(spark: SparkSession, folder: str, min_rows: int = 2) -> DataFrame:
-    """Row and column checks of the seven reports; writes nothing."""
-    return runs.validate_reports(_master(spark, folder).select(*r.report_columns()), min_rows)
+    """Row and column checks of the seven reports over one evaluation of the join."""
+    return runs.validate_reports(runs.cached_master(runs.tables_inputs(spark, folder)), min_rows)
 
 
 def publish_reports(spark: SparkSession, folder: str, root: str, run_date) -> DataFrame:

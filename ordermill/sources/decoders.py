@@ -142,7 +142,7 @@ def decode_csv(body: bytes, header: tuple[str, ...]):
         text = body.decode("utf-8")
     except UnicodeDecodeError:
         return "malformed", []
-    if text.startswith("﻿"):
+    if text.startswith("\ufeff"):
         text = text[1:]
     try:
         rows = [r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r]
