@@ -27,8 +27,11 @@ PRODUCT_COLUMNS = ("category", "sub_category", "product_name", "product_state",
 MASTER_COLUMNS = TYPED_ORDER_COLUMNS + CUSTOMER_COLUMNS + PRODUCT_COLUMNS + ("year",)
 
 
-def normalize_orders(lines: DataFrame) -> DataFrame:
-    """Type raw order lines: both dates, the price and the profit; one row per input row."""
+def normalize_orders(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Type raw order lines: both dates, the price and the profit; one row per input row.
+
+    ``carry`` names further raw columns to pass through unchanged.
+    """
     return lines.select(
         "row_id",
         "order_id",
@@ -41,6 +44,7 @@ def normalize_orders(lines: DataFrame) -> DataFrame:
         plain_price("price").alias("price"),
         "discount",
         profit_decimal("profit").alias("profit"),
+        *carry,
     )
 
 
@@ -80,18 +84,19 @@ def join_products(df: DataFrame, products: DataFrame,
 
 
 def build_master(lines: DataFrame, customers: DataFrame, products: DataFrame,
-                 hot_key_share: float | None = None) -> DataFrame:
+                 hot_key_share: float | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """The master table: typed lines joined to customers and products, plus the order year.
 
     By default Catalyst picks the join strategy (broadcast for small
     dimensions, adaptive skew splitting otherwise). ``hot_key_share`` instead
     joins keys holding at least that share of the lines through a broadcast
     of only their dimension rows, for dimensions too large to broadcast whole.
+    ``carry`` keeps further order-line columns after the master columns.
     """
-    typed = normalize_orders(lines)
+    typed = normalize_orders(lines, carry)
     joined = join_products(join_customers(typed, customers, hot_key_share), products,
                            hot_key_share)
-    return joined.withColumn("year", F.year("order_date")).select(*MASTER_COLUMNS)
+    return joined.withColumn("year", F.year("order_date")).select(*MASTER_COLUMNS, *carry)
 
 
 def register_master(master: DataFrame, name: str = "master_table") -> DataFrame:

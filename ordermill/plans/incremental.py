@@ -14,11 +14,10 @@ never read.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -81,10 +80,10 @@ class TotalsStore:
             return False
         version = f"{self.folder}/v-{len(entries):06d}-{uuid.uuid4().hex}"
         merge_totals(self.current(), batch).write.mode("errorifexists").parquet(version)
-        entry = self.spark.createDataFrame(
-            [(len(entries), batch_id, version)], "seq int, batch_id string, version string")
-        entry.write.mode("errorifexists").parquet(f"{self.log_path}/entry-{len(entries):06d}")
-        self._entries = entries + entry.collect()
+        row = Row(seq=len(entries), batch_id=batch_id, version=version)
+        self.spark.createDataFrame([row], "seq int, batch_id string, version string") \
+            .write.mode("errorifexists").parquet(f"{self.log_path}/entry-{len(entries):06d}")
+        self._entries = entries + [row]
         return True
 
     def report(self) -> DataFrame:
@@ -92,24 +91,44 @@ class TotalsStore:
         return self.current().select(*KEYS, money("profit_sum").alias("Profit"), "n_lines")
 
 
-def received_months(lines: DataFrame) -> list[tuple[int, int]]:
-    """(year, month) of every calendar month with arrivals, in time order."""
-    months = (lines.select(F.year("received_at").alias("y"), F.month("received_at").alias("m"))
-              .where(F.col("y").isNotNull()).distinct().orderBy("y", "m").collect())
-    return [(r.y, r.m) for r in months]
-
-
-def _month_start(year: int, month: int):
-    """Midnight of the first day, as a timestamp without time zone."""
-    return F.lit(dt.datetime(year, month, 1).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+def _month_key(c: str = "received_at"):
+    """Calendar month of the receive time as stored, e.g. '2016-03'."""
+    return F.date_format(F.col(c).cast("timestamp_ntz"), "yyyy-MM")
 
 
 def merge_by_received_month(lines: DataFrame, customers: DataFrame, products: DataFrame,
                             store: TotalsStore) -> DataFrame:
-    """Merge order lines month by month of arrival, in time order, into ``store``."""
-    for y, m in received_months(lines):
-        ny, nm = (y + 1, 1) if m == 12 else (y, m + 1)
-        received = F.col("received_at").cast("timestamp_ntz")
-        batch_lines = lines.where((received >= _month_start(y, m)) & (received < _month_start(ny, nm)))
-        store.merge(f"{y:04d}-{m:02d}", batch_totals(build_master(batch_lines, customers, products)))
+    """Merge order lines month by month of arrival, in time order, into ``store``.
+
+    Every month's batch totals come from one pass over the lines (grouped by
+    arrival month as well as R3's keys); the months are then upserted one at
+    a time, oldest first, each logged before the next starts.
+    """
+    keyed = lines.withColumn("received_month", _month_key())
+    master = build_master(keyed, customers, products, carry=("received_month",))
+    monthly = (master.groupBy("received_month", "year", F.col("category").alias("Category"),
+                              F.col("sub_category").alias("SubCategory"),
+                              F.col("customer_name").alias("CustomerName"))
+               .agg(F.sum("profit").cast("decimal(38,6)").alias("profit_sum"),
+                    F.count(F.lit(1)).alias("n_lines")))
+    months = [r.received_month for r in
+              keyed.select("received_month").where(F.col("received_month").isNotNull())
+              .distinct().orderBy("received_month").collect()]
+    done = {e.batch_id for e in store.merged()}
+    pending = [m for m in months if m not in done]
+    if pending:
+        monthly = _keep(monthly)
+        for m in pending:
+            store.merge(m, monthly.where(F.col("received_month") == m).drop("received_month"))
+        monthly.unpersist()
     return store.report()
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    """Checkpoint to the shared folder when one is set, else persist."""
+    from pyspark import StorageLevel
+
+    from ordermill.session import has_checkpoint_dir
+    if has_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
