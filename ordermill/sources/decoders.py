@@ -18,12 +18,33 @@ import zipfile
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
-_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
+def _local(tag: str) -> str:
+    """Element or attribute name without its namespace, so transitional and
+    strict workbooks read alike."""
+    return tag.rsplit("}", 1)[-1]
+
+
+def _children(el, name: str):
+    return [c for c in el if _local(c.tag) == name]
+
+
+def _child(el, name: str):
+    for c in el:
+        if _local(c.tag) == name:
+            return c
+    return None
+
+
+def _attr(el, name: str):
+    for key, value in el.attrib.items():
+        if _local(key) == name:
+            return value
+    return None
+
+
 def _column_index(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -35,11 +56,12 @@ def _string_item(el) -> str:
     """Text of a shared or inline string: plain text, or rich-text runs joined in order."""
     parts = []
     for child in el:
-        if child.tag == _MAIN + "t":
+        if _local(child.tag) == "t":
             parts.append(child.text or "")
-        elif child.tag == _MAIN + "r":
-            for t in child.iter(_MAIN + "t"):
-                parts.append(t.text or "")
+        elif _local(child.tag) == "r":
+            for t in child.iter():
+                if _local(t.tag) == "t":
+                    parts.append(t.text or "")
     return "".join(parts)
 
 
@@ -70,11 +92,11 @@ def _resolve(base: str, target: str) -> str:
 
 def _first_sheet(z: zipfile.ZipFile) -> tuple[str, str | None]:
     wb = ET.fromstring(z.read("xl/workbook.xml"))
-    sheet = next(wb.iter(_MAIN + "sheet"))
-    rid = sheet.get(_REL + "id")
+    sheet = next(e for e in wb.iter() if _local(e.tag) == "sheet")
+    rid = _attr(sheet, "id")
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     sheet_path, strings_path = None, None
-    for rel in rels.iter(_PKG + "Relationship"):
+    for rel in (e for e in rels.iter() if _local(e.tag) == "Relationship"):
         target = _resolve("xl/workbook.xml", rel.get("Target", ""))
         if rel.get("Id") == rid:
             sheet_path = target
@@ -95,16 +117,16 @@ def decode_workbook(body: bytes, width: int, skip_header: bool = True):
         shared = []
         if strings_path:
             for _, el in ET.iterparse(z.open(strings_path)):
-                if el.tag == _MAIN + "si":
+                if _local(el.tag) == "si":
                     shared.append(_string_item(el))
                     el.clear()
         records = []
         row_no = 0
         for _, el in ET.iterparse(z.open(sheet_path)):
-            if el.tag != _MAIN + "row":
+            if _local(el.tag) != "row":
                 continue
             row_no = int(el.get("r")) if el.get("r") else row_no + 1
-            cells = el.findall(_MAIN + "c")
+            cells = _children(el, "c")
             if (skip_header and row_no == 1) or not cells:
                 el.clear()
                 continue
@@ -116,9 +138,9 @@ def decode_workbook(body: bytes, width: int, skip_header: bool = True):
                 if col >= width:
                     continue
                 kind = c.get("t", "n")
-                v = c.find(_MAIN + "v")
+                v = _child(c, "v")
                 if kind == "inlineStr":
-                    item = c.find(_MAIN + "is")
+                    item = _child(c, "is")
                     values[col] = _string_item(item) if item is not None else None
                 elif v is None or v.text is None:
                     values[col] = None

@@ -94,9 +94,9 @@ def test_order_scan_edge_files(spark):
                        "e.json": "malformed", "g.jsonl": "malformed"}
 
 
-def _xlsx(rows_xml: str, shared: list[str]) -> bytes:
-    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+def _xlsx(rows_xml: str, shared: list[str],
+          main: str = "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+          rel: str = "http://schemas.openxmlformats.org/officeDocument/2006/relationships") -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("xl/workbook.xml",
@@ -202,3 +202,15 @@ def test_guarded_load_statuses(spark, sf01):
     rows = {r[0]: r for r in rows_of(scan.guarded_load(files))}
     assert rows["orders"][4] == "empty" and rows["customers"][4] == "missing"
     assert all(r[5] is False for r in rows.values())
+
+
+def test_strict_namespace_workbook(spark):
+    # A made-up workbook saved with the strict namespaces.
+    shared = ["<si><t>Customer ID</t></si>", "<si><t>K-7</t></si>"]
+    rows = ('<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
+            '<row r="2"><c r="A2" t="s"><v>1</v></c><c r="C2" t="inlineStr"><is><t>a@b.c</t></is></c></row>')
+    body = _xlsx(rows, shared, main="http://purl.oclc.org/ooxml/spreadsheetml/main",
+                 rel="http://purl.oclc.org/ooxml/officeDocument/relationships")
+    files = landed(spark, [("s.xlsx", "customers", "xlsx", body)])
+    got = rows_of(scan.scan_customers(files))
+    assert got == [("s.xlsx", "K-7", None, "a@b.c") + (None,) * 8]
