@@ -265,7 +265,7 @@ def reconcile_report_totals(master: DataFrame) -> DataFrame:
 
 
 def reconcile_line_counts(master: DataFrame) -> DataFrame:
-    """R1's counts, R2's rows and the master rows must all be one number."""
+    """Customer-product counts, order-info rows and master rows must be one number."""
     r1 = rep.customer_product_counts(master).agg(F.sum("Count").alias("v")).withColumn("m", F.lit("r1"))
     r2 = rep.order_info(master).agg(_n().alias("v")).withColumn("m", F.lit("r2"))
     mr = master.agg(_n().alias("v")).withColumn("m", F.lit("master"))

@@ -24,14 +24,14 @@ def profit_total(alias: str = "TotalProfit") -> Column:
 
 
 def customer_product_counts(master: DataFrame) -> DataFrame:
-    """R1: master rows per customer name and product name (lines, not units)."""
+    """Customer-product counts: master rows per customer name and product name (lines, not units)."""
     return (master.groupBy(F.col("customer_name").alias("CustomerName"),
                            F.col("product_name").alias("ProductName"))
             .agg(F.count(F.lit(1)).alias("Count")))
 
 
 def order_info(master: DataFrame) -> DataFrame:
-    """R2: every master row with its order, rounded profit, customer and product group."""
+    """Order info: every master row with its order, rounded profit, customer and product group."""
     return master.select(
         F.col("order_id").alias("OrderID"),
         money("profit").alias("Profit"),
@@ -43,7 +43,7 @@ def order_info(master: DataFrame) -> DataFrame:
 
 
 def agg_table_year(master: DataFrame) -> DataFrame:
-    """R3: profit per year, category, sub-category and customer name, by year."""
+    """Yearly aggregate table: profit per year, category, sub-category and customer name, by year."""
     return (master.groupBy("year", F.col("category").alias("Category"),
                            F.col("sub_category").alias("SubCategory"),
                            F.col("customer_name").alias("CustomerName"))
@@ -54,20 +54,20 @@ def agg_table_year(master: DataFrame) -> DataFrame:
 
 
 def profit_by_year(master: DataFrame) -> DataFrame:
-    """R4: profit per order year, null year first."""
+    """Profit per order year, null year first."""
     return (master.groupBy("year").agg(profit_total())
             .orderBy(F.col("year").asc_nulls_first()))
 
 
 def profit_by_year_category(master: DataFrame) -> DataFrame:
-    """R5: profit per order year and category, ordered by both."""
+    """Profit per order year and category, ordered by both."""
     return (master.groupBy("year", F.col("category").alias("Category"))
             .agg(profit_total())
             .orderBy(F.col("year").asc_nulls_first(), F.col("Category").asc_nulls_first()))
 
 
 def profit_by_customer(master: DataFrame) -> DataFrame:
-    """R6: all-time profit per customer name, highest first; namesakes merge."""
+    """All-time profit per customer name, highest first; namesakes merge."""
     return (master.groupBy(F.col("customer_name").alias("CustomerName"))
             .agg(profit_total())
             .orderBy(F.col("TotalProfit").desc_nulls_last(),
@@ -75,7 +75,7 @@ def profit_by_customer(master: DataFrame) -> DataFrame:
 
 
 def profit_by_customer_year(master: DataFrame) -> DataFrame:
-    """R7: profit per customer name and year; by year, then highest profit first."""
+    """Profit per customer name and year; by year, then highest profit first."""
     return (master.groupBy(F.col("customer_name").alias("CustomerName"), "year")
             .agg(profit_total())
             .select("CustomerName", "year", "TotalProfit")
@@ -84,7 +84,7 @@ def profit_by_customer_year(master: DataFrame) -> DataFrame:
 
 
 def report_preview(master: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of R1 in a fixed order: most lines first, then by names."""
+    """The first ``n`` rows of the customer-product counts in a fixed order: most lines first, then by names."""
     return (customer_product_counts(master)
             .orderBy(F.col("Count").desc(), F.col("CustomerName").asc_nulls_first(),
                      F.col("ProductName").asc_nulls_first())

@@ -24,7 +24,7 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str, value: str) -> Data
 
 def profit_by_customer_received_before(lines: DataFrame, customers: DataFrame,
                                        products: DataFrame, cutoff) -> DataFrame:
-    """R6 as it stood when only lines received before ``cutoff`` had arrived."""
+    """Profit per customer name as it stood when only lines received before ``cutoff`` had arrived."""
     bound = F.lit(str(cutoff)).cast("timestamp_ntz")
     early = lines.where(F.col("received_at").cast("timestamp_ntz") < bound)
     return profit_by_customer(build_master(early, customers, products))
@@ -32,7 +32,7 @@ def profit_by_customer_received_before(lines: DataFrame, customers: DataFrame,
 
 def profit_by_customer_change(lines: DataFrame, customers: DataFrame, products: DataFrame,
                               cutoff) -> DataFrame:
-    """How each customer name's R6 total changed with the lines received from ``cutoff`` on."""
+    """How each customer name's all-time profit changed with the lines received from ``cutoff`` on."""
     old = profit_by_customer_received_before(lines, customers, products, cutoff)
     new = profit_by_customer(build_master(lines, customers, products))
     return diff_snapshots(old, new, "CustomerName", "TotalProfit")

@@ -1,4 +1,4 @@
-"""Keep report R3 current by merging batches of newly received order lines.
+"""Keep the yearly aggregate table (agg_table_year) current by merging batches of newly received order lines.
 
 The stored table holds exact unrounded profit sums and line counts per
 (year, Category, SubCategory, CustomerName). Merging a batch is a union of
@@ -32,7 +32,7 @@ STORE_SCHEMA = ("year int, Category string, SubCategory string, CustomerName str
 
 
 def batch_totals(master: DataFrame) -> DataFrame:
-    """Unrounded sums and counts of one batch's master rows at R3's grain."""
+    """Unrounded sums and counts of one batch's master rows at the yearly aggregate table's grain."""
     return (master.groupBy("year", F.col("category").alias("Category"),
                            F.col("sub_category").alias("SubCategory"),
                            F.col("customer_name").alias("CustomerName"))
@@ -87,7 +87,7 @@ class TotalsStore:
         return True
 
     def report(self) -> DataFrame:
-        """The stored table as R3 rows plus line counts, profit rounded to cents."""
+        """The stored table as yearly aggregate rows plus line counts, profit rounded to cents."""
         return self.current().select(*KEYS, money("profit_sum").alias("Profit"), "n_lines")
 
 
@@ -101,7 +101,7 @@ def merge_by_received_month(lines: DataFrame, customers: DataFrame, products: Da
     """Merge order lines month by month of arrival, in time order, into ``store``.
 
     Every month's batch totals come from one pass over the lines (grouped by
-    arrival month as well as R3's keys); the months are then upserted one at
+    arrival month as well as the table's keys); the months are then upserted one at
     a time, oldest first, each logged before the next starts.
     """
     keyed = lines.withColumn("received_month", _month_key())

@@ -1,4 +1,4 @@
-"""Reports R4 to R7 written as Spark SQL over the ``master_table`` view.
+"""The profit reports by year, year and category, customer, and customer and year, as Spark SQL over the ``master_table`` view.
 
 Analysts who prefer SQL query the registered master table directly; these
 statements give the same rows as the DataFrame reports, because Catalyst

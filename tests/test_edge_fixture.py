@@ -52,12 +52,12 @@ def _multiset(rows):
     return sorted(rows, key=lambda t: tuple("" if x is None else str(x) for x in t))
 
 
-def test_r1(edge_master):
+def test_customer_product_counts(edge_master):
     assert _multiset(rows_of(r.customer_product_counts(edge_master))) == _multiset(
         [("Ada", "Stool", 4), ("Ada", "Handset", 2), (None, "Stool", 2)])
 
 
-def test_r2(edge_master):
+def test_order_info(edge_master):
     assert _multiset(rows_of(r.order_info(edge_master))) == _multiset([
         ("O1", 1.01, "Ada", "Norway", "Furniture", "Chairs"),
         ("O1", 10.0, "Ada", "Norway", "Technology", "Phones"),
@@ -69,7 +69,7 @@ def test_r2(edge_master):
         ("O8", 0.0, "Ada", "Norway", "Furniture", "Chairs")])
 
 
-def test_r3_in_order(edge_master):
+def test_agg_table_year_in_order(edge_master):
     assert rows_of(r.agg_table_year(edge_master)) == [
         (None, "Furniture", "Chairs", None, 4.0),
         (2016, "Furniture", "Chairs", "Ada", 1.01),
@@ -78,7 +78,7 @@ def test_r3_in_order(edge_master):
         (2018, "Furniture", "Chairs", None, None)]
 
 
-def test_r4_to_r7_in_order(edge_master):
+def test_profit_reports_in_order(edge_master):
     assert rows_of(r.profit_by_year(edge_master)) == [
         (None, 4.0), (2016, 21.01), (2017, -2.67), (2018, None)]
     assert rows_of(r.profit_by_year_category(edge_master)) == [
