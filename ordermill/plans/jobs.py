@@ -184,6 +184,7 @@ def check_null_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per input column: rows, nulls, exact distinct values and text length range."""
     return q.profile_inputs(_inputs(spark, folder))
 
 
@@ -198,6 +199,7 @@ def exact_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines missing or failing to parse a required value, with every reason."""
     return q.quarantine_bad_order_lines(read_table(spark, folder, "order_lines"))
 
 
@@ -244,14 +246,17 @@ def input_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_orders_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Order objects of every landed order file (JSON arrays or JSON lines)."""
     return scan.scan_orders(_landed(spark, folder))
 
 
 def scan_customers_xlsx(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows of every landed customer workbook, eleven text columns each."""
     return scan.scan_customers(_landed(spark, folder))
 
 
 def scan_products_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Product records of every landed CSV file with the expected header."""
     return scan.scan_products(_landed(spark, folder))
 
 
