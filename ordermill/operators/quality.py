@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from ordermill.functions import SUM_TYPE, day_first_date, plain_price, profit_decimal
 from ordermill.operators import reports as rep
@@ -96,27 +96,47 @@ def check_null_columns(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [null_columns(df, n) for n, df in tables.items()])
 
 
+def _profile_value(field) -> Column:
+    """A column's value as text for distinct counting; -0.0 and 0.0 count as one."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values and text length range."""
+    """Per column: rows, nulls, exact distinct values and text length range.
+
+    Every non-null cell becomes a narrow (column, value) row; a first grouped
+    count removes repeated values on each task before the shuffle (so a value
+    held by a third of all rows costs one row per task), and a second one
+    counts the distinct values per column. A pseudo-column -1 carries the row
+    count, so empty tables still report every column.
+    """
     fields = df.schema.fields
-    aggs = [_n().alias("n_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).alias(f"nn{i}"), F.countDistinct(c).alias(f"nd{i}")]
-        if isinstance(f.dataType, StringType):
-            aggs += [F.min(F.char_length(c)).alias(f"lo{i}"), F.max(F.char_length(c)).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(fields):
-        is_text = isinstance(f.dataType, StringType)
-        rows.append(F.struct(
-            F.lit(f.name).alias("column_name"), F.col("n_rows"),
-            (F.col("n_rows") - F.col(f"nn{i}")).alias("n_null"),
-            F.col(f"nd{i}").alias("n_distinct"),
-            (F.col(f"lo{i}") if is_text else F.lit(None)).cast("int").alias("min_length"),
-            (F.col(f"hi{i}") if is_text else F.lit(None)).cast("int").alias("max_length")))
-    return wide.select(F.explode(F.array(*rows)).alias("x")).select(
-        F.lit(table_name).alias("table_name"), "x.*")
+    cells = df.select(F.explode(F.array(
+        F.struct(F.lit(-1).alias("i"), F.lit("").alias("v")),
+        *[F.struct(F.lit(i).alias("i"), _profile_value(f).alias("v"))
+          for i, f in enumerate(fields)])).alias("x")).select("x.*")
+    values = (cells.where(F.col("v").isNotNull()).groupBy("i", "v")
+              .agg(_n().alias("n")))
+    per_column = values.groupBy("i").agg(
+        _n().alias("nd"), F.sum("n").alias("present"),
+        F.min(F.char_length("v")).alias("lo"), F.max(F.char_length("v")).alias("hi"))
+    columns = df.sparkSession.createDataFrame(
+        [(i, f.name, isinstance(f.dataType, StringType)) for i, f in enumerate(fields)]
+        + [(-1, "", False)], "i int, column_name string, is_text boolean")
+    # One row per column plus the row count: a window over the table's width.
+    everyone = Window.partitionBy()
+    n_rows = F.coalesce(F.max(F.when(F.col("i") == -1, F.col("present"))).over(everyone),
+                        F.lit(0)).cast("bigint")
+    out = columns.join(per_column, "i", "left").withColumn("n_rows", n_rows).where("i >= 0")
+    return out.orderBy("i").select(
+        F.lit(table_name).alias("table_name"), "column_name", "n_rows",
+        (F.col("n_rows") - F.coalesce("present", F.lit(0))).cast("bigint").alias("n_null"),
+        F.coalesce("nd", F.lit(0)).cast("bigint").alias("n_distinct"),
+        F.when(F.col("is_text"), F.col("lo")).cast("int").alias("min_length"),
+        F.when(F.col("is_text"), F.col("hi")).cast("int").alias("max_length"))
 
 
 def profile_inputs(tables: dict[str, DataFrame]) -> DataFrame:

@@ -68,3 +68,16 @@ def test_reconciliations_over_empty_master(spark, odd):
     assert sorted(r[0] for r in rows) == sorted(q.PROFIT_REPORT_KEYS)
     assert all(r[1] == 0 and r[2] is None and r[4] is True for r in rows)
     assert rows_of(q.reconcile_line_counts(master)) == [(0, 0, 0, True)]
+
+
+def test_profile_of_empty_table(spark, odd):
+    from ordermill.sources.tables import read_table
+    empty = read_table(spark, odd, "products").limit(0)
+    rows = rows_of(q.profile_table(empty, "products"))
+    assert [r[1] for r in rows] == empty.columns
+    assert all(r[2:] == (0, 0, 0, None, None) for r in rows)
+
+
+def test_profile_counts_negative_zero_once(spark):
+    df = spark.createDataFrame([(0.0,), (-0.0,), (None,), (1.5,)], "x double")
+    assert rows_of(q.profile_table(df, "t")) == [("t", "x", 4, 1, 2, None, None)]
