@@ -82,7 +82,8 @@ class TotalsStore:
         merge_totals(self.current(), batch).write.mode("errorifexists").parquet(version)
         row = Row(seq=len(entries), batch_id=batch_id, version=version)
         self.spark.createDataFrame([row], "seq int, batch_id string, version string") \
-            .write.mode("errorifexists").parquet(f"{self.log_path}/entry-{len(entries):06d}")
+            .write.mode("errorifexists") \
+            .parquet(f"{self.log_path}/entry-{len(entries):06d}-{uuid.uuid4().hex}")
         self._entries = entries + [row]
         return True
 

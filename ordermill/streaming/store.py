@@ -24,9 +24,9 @@ class KeyedSnapshotSink:
         self.log_path = f"{self.folder}/_versions"
 
     def _entry(self, spark: SparkSession, batch_id: int):
-        """The log entry of one batch, or None."""
+        """The log entry of one batch, or None (also when a write of it never completed)."""
         try:
-            return spark.read.parquet(f"{self.log_path}/batch-{batch_id:012d}").first()
+            return spark.read.parquet(f"{self.log_path}/batch-{batch_id:012d}-*").first()
         except AnalysisException:
             return None
 
@@ -60,8 +60,11 @@ class KeyedSnapshotSink:
             merged = batch
         version = f"{self.folder}/v-{batch_id:012d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(version)
+        # A fresh folder per attempt: an attempt that died mid-write leaves a
+        # folder without data, which lookups ignore and nothing needs to remove.
         spark.createDataFrame([(batch_id, version)], "batch_id long, version string") \
-            .write.mode("errorifexists").parquet(f"{self.log_path}/batch-{batch_id:012d}")
+            .write.mode("errorifexists") \
+            .parquet(f"{self.log_path}/batch-{batch_id:012d}-{uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """The current result; empty with ``schema`` when no batch has been stored."""
