@@ -1,7 +1,6 @@
 """Validate and publish runs, and the dated CSV sink round trip."""
 
 import datetime as dt
-import logging
 import os
 
 import pytest
