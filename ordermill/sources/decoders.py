@@ -6,7 +6,11 @@ per-file helpers; Spark spreads the files over tasks with ``mapInArrow`` and
 does all typing, joining and aggregation afterwards.
 
 Each decoder returns (status, records): status is 'ok', 'malformed',
-'header_mismatch' or 'no_records'; records is a list of text tuples.
+'header_mismatch' or 'no_records'; records is a list of text tuples. A file
+that turns out malformed part-way yields no records, so records are kept
+until the file is fully read: a worksheet holds at most 1,048,576 rows and
+only the first few columns are kept, and a CSV body is already whole in the
+task's memory as one binary value.
 """
 
 from __future__ import annotations
@@ -158,8 +162,13 @@ def decode_workbook(body: bytes, width: int, skip_header: bool = True):
     return ("ok" if records else "no_records"), records
 
 
+# Long quoted fields (product names, addresses) are data, not errors.
+_CSV_FIELD_LIMIT = 2**31 - 1
+
+
 def decode_csv(body: bytes, header: tuple[str, ...]):
     """Records after an exact header; blank lines skipped, empty fields null."""
+    csv.field_size_limit(_CSV_FIELD_LIMIT)
     try:
         text = body.decode("utf-8")
     except UnicodeDecodeError:

@@ -214,3 +214,13 @@ def test_strict_namespace_workbook(spark):
     files = landed(spark, [("s.xlsx", "customers", "xlsx", body)])
     got = rows_of(scan.scan_customers(files))
     assert got == [("s.xlsx", "K-7", None, "a@b.c") + (None,) * 8]
+
+
+def test_csv_field_longer_than_default_limit(spark):
+    # A made-up product whose quoted name is longer than 128 KB.
+    name = "Long name " * 20000
+    body = ("Product ID,Category,Sub-Category,Product Name,State,Price per product\n"
+            f'P-1,Furniture,Chairs,"{name}",North,1.5\n').encode()
+    files = landed(spark, [("long.csv", "products", "csv", body)])
+    got = rows_of(scan.scan_products(files))
+    assert len(got) == 1 and got[0][4] == name and got[0][6] == 1.5
