@@ -3,7 +3,10 @@
 import datetime as dt
 import os
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows_of
 from ordermill.operators import reports as r
@@ -124,3 +127,19 @@ def test_read_snapshot_needs_completed_write(spark, tmp_path):
     os.makedirs(broken)
     with pytest.raises(IncompleteSnapshot):
         read_snapshot(spark, str(tmp_path), "order_info", DAY, df.schema)
+
+
+def test_landing_inputs_can_skip_resent_files(spark, sf01):
+    from test_sources import landed
+    files = read_table(spark, sf01, "landed_files")
+    first = files.where("file_format = 'json'").orderBy("landed_at").first()
+    # A made-up re-send: the same bytes under a later path.
+    resend = landed(spark, [(first.file_path.replace(".json", "-resend.json"), "orders", "json",
+                             bytes(first.body))]).withColumn("landed_at", F.lit(dt.datetime(2030, 1, 1)))
+    with_resend = files.unionByName(resend)
+    all_rows, _ = runs.inputs_from_landing(with_resend)
+    once, _ = runs.inputs_from_landing(with_resend, skip_resent=True)
+    base, _ = runs.inputs_from_landing(files)
+    n_first = len(json.loads(bytes(first.body)))
+    assert all_rows.lines.count() == base.lines.count() + n_first
+    assert once.lines.count() == base.lines.count()
