@@ -30,14 +30,18 @@ def _col(c: str | Column) -> Column:
 def day_first_date(c: str | Column) -> Column:
     """Text to date when it is exactly D/M/YYYY and a real calendar date, else null.
 
-    The pattern check rejects padded, ISO and empty text before parsing, and
-    ``try_to_date`` turns impossible dates such as 31/2/2017 into null.
+    The pattern check rejects padded, ISO and empty text before parsing;
+    ``try_to_date`` turns impossible dates such as 31/2/2017 into null, and
+    the parsed day, month and year must equal the text's, so a lenient
+    parser setting cannot roll 31/2 over into March.
     """
     c = _col(c)
-    return F.when(
-        c.rlike(DAY_FIRST_DATE_PATTERN),
-        F.call_function("try_to_date", c, F.lit(DAY_FIRST_DATE_FORMAT)),
-    )
+    parsed = F.call_function("try_to_date", c, F.lit(DAY_FIRST_DATE_FORMAT))
+    parts = F.split(c, "/")
+    same = ((F.dayofmonth(parsed) == parts[0].cast("int"))
+            & (F.month(parsed) == parts[1].cast("int"))
+            & (F.year(parsed) == parts[2].cast("int")))
+    return F.when(c.rlike(DAY_FIRST_DATE_PATTERN) & same, parsed)
 
 
 def strip_white_space(c: str | Column) -> Column:
