@@ -14,7 +14,6 @@ from pyspark.sql.types import DecimalType
 # A day-first date: day and month of one or two digits, a four-digit year,
 # nothing else (no spaces, no other separators).
 DAY_FIRST_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-DAY_FIRST_DATE_FORMAT = "d/M/yyyy"
 
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -30,18 +29,22 @@ def _col(c: str | Column) -> Column:
 def day_first_date(c: str | Column) -> Column:
     """Text to date when it is exactly D/M/YYYY and a real calendar date, else null.
 
-    The pattern check rejects padded, ISO and empty text before parsing;
-    ``try_to_date`` turns impossible dates such as 31/2/2017 into null, and
-    the parsed day, month and year must equal the text's, so a lenient
-    parser setting cannot roll 31/2 over into March.
+    The pattern check rejects padded, ISO and empty text. Day, month and year
+    are then checked against the calendar (month lengths, leap years) before
+    ``make_date`` builds the date, so impossible dates such as 31/2/2017 give
+    null without a date parser: the rule does not depend on parser settings
+    and stays plain arithmetic inside generated code.
     """
     c = _col(c)
-    parsed = F.call_function("try_to_date", c, F.lit(DAY_FIRST_DATE_FORMAT))
-    parts = F.split(c, "/")
-    same = ((F.dayofmonth(parsed) == parts[0].cast("int"))
-            & (F.month(parsed) == parts[1].cast("int"))
-            & (F.year(parsed) == parts[2].cast("int")))
-    return F.when(c.rlike(DAY_FIRST_DATE_PATTERN) & same, parsed)
+    day = F.substring_index(c, "/", 1).try_cast("int")
+    month = F.substring_index(F.substring_index(c, "/", 2), "/", -1).try_cast("int")
+    year = F.substring_index(c, "/", -1).try_cast("int")
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = (F.when(month == 2, F.when(leap, 29).otherwise(28))
+                  .when(month.isin(4, 6, 9, 11), 30)
+                  .otherwise(31))
+    real = ((year >= 1) & (month >= 1) & (month <= 12) & (day >= 1) & (day <= month_days))
+    return F.when(c.rlike(DAY_FIRST_DATE_PATTERN) & real, F.make_date(year, month, day))
 
 
 def strip_white_space(c: str | Column) -> Column:
