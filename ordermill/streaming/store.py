@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
@@ -22,6 +22,10 @@ class KeyedSnapshotSink:
         self.folder = folder.rstrip("/")
         self.keys = keys
         self.log_path = f"{self.folder}/_versions"
+        # The last entry this sink logged. Only one query writes a result
+        # folder, so a later batch id is known to be new and its predecessor
+        # is this entry; storage is only consulted when a query (re)starts.
+        self._last = None
 
     def _entry(self, spark: SparkSession, batch_id: int):
         """The log entry of one batch, or None (also when a write of it never completed)."""
@@ -48,9 +52,14 @@ class KeyedSnapshotSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if self._entry(spark, batch_id) is not None:
+        if self._last is not None and batch_id <= self._last.batch_id:
             return
-        last = self._latest_before(spark, batch_id)
+        if self._last is not None and batch_id > self._last.batch_id:
+            last = self._last
+        else:
+            if self._entry(spark, batch_id) is not None:
+                return
+            last = self._latest_before(spark, batch_id)
         if last is not None:
             previous = spark.read.parquet(last.version)
             same_key = reduce(lambda a, b: a & b,
@@ -65,6 +74,7 @@ class KeyedSnapshotSink:
         spark.createDataFrame([(batch_id, version)], "batch_id long, version string") \
             .write.mode("errorifexists") \
             .parquet(f"{self.log_path}/batch-{batch_id:012d}-{uuid.uuid4().hex}")
+        self._last = Row(batch_id=batch_id, version=version)
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """The current result; empty with ``schema`` when no batch has been stored."""
