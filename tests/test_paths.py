@@ -100,3 +100,15 @@ def test_path_manifest(spark, landing, tmp_path):
         "products": str(tmp_path / "absent")}))}
     assert rows["orders"][0] is True and rows["orders"][1] > 0 and rows["orders"][2] > 0
     assert rows["products"] == (False, 0, 0)
+
+
+def test_command_line_publishes(landing, tmp_path, capsys):
+    from ordermill.__main__ import main
+    out = tmp_path / "reports"
+    assert main(["--orders", f"{landing}/orders", "--customers", f"{landing}/customers",
+                 "--products", f"{landing}/products", "--mode", "Prod", "--output", str(out),
+                 "--run-date", "2019-01-15"]) == 0
+    day = out / "year=2019" / "month=01" / "day=15"
+    assert sorted(os.listdir(day)) == sorted(r.REPORTS_BY_NAME)
+    assert all((day / name / "_SUCCESS").exists() for name in r.REPORTS_BY_NAME)
+    assert str(day / "profit_by_year") in capsys.readouterr().out
