@@ -3,21 +3,20 @@
 Keys and contact tokens form a bipartite graph; connected components are
 found by min-label propagation, a sequence of joins and grouped minimums.
 Each round's labels are checkpointed to the shared checkpoint folder, which
-keeps the plan short and lets a lost executor recompute one round only (when
-the session names no checkpoint folder, rounds are persisted instead). A
+keeps the plan short and lets a lost executor recompute one round only. A
 token shared by a huge number of keys is handled by the partial aggregation
 of the grouped minimum, never by collecting its keys.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.session import checkpoint_root, has_checkpoint_dir
+from ordermill.session import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -45,27 +44,17 @@ def contact_edges(customers: DataFrame) -> DataFrame:
             .where(F.col("token").isNotNull()).distinct())
 
 
-def connected_keys(edges: DataFrame, keys: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_keys(edges: DataFrame, keys: DataFrame) -> DataFrame:
     """Smallest key of each component for every key, by min-label propagation.
 
     Each round every token takes the smallest label among its keys and every
     key the smallest label among its tokens; then each key also takes the
     label of its label (pointer jumping), which halves long chains, so the
-    number of rounds grows with the logarithm of a component's diameter.
+    number of rounds grows with the logarithm of a component's diameter. Rounds
+    go on until no label changes.
     """
-    spark = edges.sparkSession
-    use_checkpoints = has_checkpoint_dir(spark)
-    if use_checkpoints:
-        checkpoint_root(spark)
-
-    def keep(df: DataFrame) -> DataFrame:
-        if use_checkpoints:
-            return df.checkpoint(eager=True)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-
     labels = keys.select("customer_id", F.col("customer_id").alias("label"))
-    kept = []
-    for round_no in range(max_rounds):
+    for round_no in itertools.count():
         token_label = (edges.join(labels, "customer_id")
                        .groupBy("token").agg(F.min("label").alias("tl")))
         proposed = (edges.join(token_label, "token")
@@ -79,16 +68,12 @@ def connected_keys(edges: DataFrame, keys: DataFrame, max_rounds: int = 100) ->
                        F.least("label", F.coalesce("via_label", "label")).alias("label"), "old")
                .withColumn("changed", F.col("label") < F.col("old"))
                .drop("old"))
-        new = keep(new)
-        kept.append(new)
+        new = checkpointed(new)
         changed = new.where("changed").count()
-        if len(kept) > 2:
-            kept.pop(0).unpersist()
         labels = new.select("customer_id", "label")
         log.info("entity round %d: %d labels changed", round_no, changed)
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def customer_entity_resolution(customers: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ordermill.functions import money
 from ordermill.operators.master import build_master
+from ordermill.session import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -118,18 +119,8 @@ def merge_by_received_month(lines: DataFrame, customers: DataFrame, products: Da
     done = {e.batch_id for e in store.merged()}
     pending = [m for m in months if m not in done]
     if pending:
-        monthly = _keep(monthly)
+        monthly = checkpointed(monthly)
         for m in pending:
             store.merge(m, monthly.where(F.col("received_month") == m).drop("received_month"))
-        monthly.unpersist()
     return store.report()
 
-
-def _keep(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared folder when one is set, else persist."""
-    from pyspark import StorageLevel
-
-    from ordermill.session import has_checkpoint_dir
-    if has_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,15 +1,17 @@
 """Session settings and the shared scratch location.
 
-Jobs never invent a local temporary folder: anything they must write between
-steps (checkpoints, stored totals, stream progress) goes under the folder the
-cluster names in ``spark.checkpoint.dir``.
+Anything jobs must write between steps (checkpoints, stored totals, stream
+progress) goes under the folder the cluster names in ``spark.checkpoint.dir``.
+Only in local mode, where one process on one machine does all the work, is a
+temporary folder used when that setting is missing.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution coalesces small shuffle
 # partitions and splits skewed join partitions at run time, which matters
@@ -35,27 +37,29 @@ def build_session(master: str | None = None, app_name: str = "ordermill",
     return builder.getOrCreate()
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """Whether the session names a shared checkpoint folder."""
-    sc = spark.sparkContext
-    return bool(sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None))
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
+    """The shared checkpoint folder of the session; on a cluster, raises when none is set."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
+    if not sc.getCheckpointDir():
         root = sc.getConf().get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return root
+        if not root:
+            if sc.master != "local" and not sc.master.startswith("local["):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+            root = tempfile.mkdtemp(prefix="ordermill-")
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` evaluated once and kept in the shared checkpoint folder.
+
+    That cuts the lineage, and a lost executor costs a re-read, not a new evaluation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

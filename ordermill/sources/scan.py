@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.schemas import CUSTOMERS_COLUMNS, ORDER_FIELDS, PRODUCTS_COLUMNS
 from ordermill.sources import files as wf
 from ordermill.sources import orders_json as oj
+from ordermill.session import checkpointed
 from ordermill.sources.landing import SOURCES, of_source
 
 DATA_COLUMNS = {
@@ -38,18 +39,8 @@ class Decoded:
                    wf.decode_product_csv(of_source(files, "products")))
 
     def materialised(self) -> "Decoded":
-        """Checkpoint each frame to the shared folder (or persist when none is set)."""
-        from pyspark import StorageLevel
-
-        from ordermill.session import has_checkpoint_dir
-        use_checkpoints = has_checkpoint_dir(self.orders.sparkSession)
-
-        def keep(df: DataFrame) -> DataFrame:
-            if use_checkpoints:
-                return df.checkpoint(eager=True)
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-        return Decoded(keep(self.orders), keep(self.customers), keep(self.products))
+        """The frames evaluated once and kept in the shared checkpoint folder."""
+        return Decoded(*map(checkpointed, (self.orders, self.customers, self.products)))
 
     def scan(self, source: str) -> DataFrame:
         if source == "orders":
