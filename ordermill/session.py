@@ -57,9 +57,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` evaluated once and kept in the shared checkpoint folder.
+    """``df`` evaluated once, written to the shared checkpoint folder and read back.
 
-    That cuts the lineage, and a lost executor costs a re-read, not a new evaluation.
+    That cuts the lineage, and a lost executor costs a re-read, not a new
+    evaluation. Unlike ``DataFrame.checkpoint`` the result carries its true size
+    instead of an estimate, which after a few joins in a loop would be so large
+    that no table is broadcast and planning itself takes minutes.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_folder(spark, "step")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
