@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.shared import create_file, file_size, read_range
-from ordermill.session import checkpoint_root
+from ordermill.session import checkpointed
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,7 +64,6 @@ def _record(page: int | None, url: str | None, payload: bytes, digest: str, refe
 
 def write_packages(pages: DataFrame, folder: str, date: dt.datetime | None = None) -> DataFrame:
     """Write a record per row of ``with_revisits`` to packages under ``folder``; returns their names."""
-    checkpoint_root(pages.sparkSession)
     stamp = (date or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +84,7 @@ def write_packages(pages: DataFrame, folder: str, date: dt.datetime | None = Non
                 package.writestr(INDEX, "\n".join(index))
             yield pa.RecordBatch.from_arrays([pa.array([name])], ["package"])
 
-    return pages.select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(write, "package string").checkpoint()
+    return pages.select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(write, "package string").transform(checkpointed)
 
 
 @dataclass

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.session import checkpoint_root
+from ordermill.session import checkpointed
 
 
 def _local_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,15 +41,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     sends at most one row per node and task. Labels then spread by grouped
     minimums, each round also taking the label of the label; a node with very
     many links is reduced by partial aggregation. Rounds go on until nothing
-    changes and are checkpointed to the folder all executors share.
+    changes; each is written to the folder all executors share.
     """
-    checkpoint_root(links.sparkSession)
     a, b = links.columns
     forest = (links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b")
-              .mapInArrow(_local_forest, "a long, b long").distinct().checkpoint())
+              .mapInArrow(_local_forest, "a long, b long").distinct().transform(checkpointed))
     both = forest.select("a", "b").union(forest.select("b", "a"))
     labels = both.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.min("a"), F.min("b")).alias("component")).checkpoint()
+        F.least(F.min("a"), F.min("b")).alias("component")).transform(checkpointed)
     while True:
         seen = (both.join(labels, F.col("b") == F.col("node")).groupBy("a")
                 .agg(F.min("component").alias("near")))
@@ -57,7 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", F.col("component").alias("old"), F.least("component", "near").alias("new"))
         hop = labels.select(F.col("node").alias("via"), F.col("component").alias("beyond"))
         after = spread.join(hop, F.col("new") == F.col("via"), "left").select(
-            "node", F.least("new", "beyond").alias("component"), "old").checkpoint()
+            "node", F.least("new", "beyond").alias("component"), "old").transform(checkpointed)
         labels = after.select("node", "component")
         if after.where("component < old").isEmpty():
             return labels

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.graph import connected_components
 from ordermill.llm.words import U64, mix, shingle_sets
-from ordermill.session import checkpoint_root
+from ordermill.session import checkpointed
 
 # Member lists up to this many rows (16 MB of ids) are sent to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -208,13 +208,12 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     all its rows have none. Other columns of ``docs`` are not read. An empty
     table gives an empty result.
     """
-    checkpoint_root(docs.sparkSession)
-    profile = shingle_profile(docs, id_col, text_col, n).checkpoint()
-    left = _regions(docs, text_col, n, percent).withColumn("distance", F.lit(None).cast("double")).checkpoint()
+    profile = shingle_profile(docs, id_col, text_col, n).transform(checkpointed)
+    left = _regions(docs, text_col, n, percent).withColumn("distance", F.lit(None).cast("double")).transform(checkpointed)
     wanted = (profile.where("set_id is not null and id is not null").groupBy(F.col("set_id").alias("node"))
               .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
               .join(left.select("node").distinct(), "node").select("id", "node"))
-    sets = _member_sets(docs, id_col, text_col, n, wanted).checkpoint()
+    sets = _member_sets(docs, id_col, text_col, n, wanted).transform(checkpointed)
     links = left.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     labels = left.select("node", F.col("node").alias("component")).limit(0)
     step = 0
@@ -222,16 +221,16 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         known = left.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         live = (known.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                 .where("low != high").select("region"))
-        known = known.join(live, "region").checkpoint()
+        known = known.join(live, "region").transform(checkpointed)
         order = F.row_number().over(Window.partitionBy("region").orderBy("node"))
         pivots = (known.withColumn("turn", order).where(F.col("turn") <= PIVOTS[min(step, len(PIVOTS) - 1)])
                   .select("region", F.col("node").alias("pivot"), F.col("component").alias("of"),
-                          F.col("distance").alias("pivot_distance")).checkpoint())
+                          F.col("distance").alias("pivot_distance")).transform(checkpointed))
         window = F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - percent / 100 + 1e-9
         met = (known.join(pivots, "region").where("component != of")
                .where(F.coalesce(window, F.lit(True))))
         compared = _compare(met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-                            .distinct(), sets).checkpoint()
+                            .distinct(), sets).transform(checkpointed)
         links = links.union(compared.where(100 * F.col("common") >= percent * F.col("total")).select("a", "b"))
         rest = known.join(pivots.select("region", F.col("pivot").alias("node")), ["region", "node"], "left_anti")
         if step == 0:  # the first pivot of a region was compared with every member
@@ -239,7 +238,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             rest = (rest.join(pivots.select("region", "pivot"), "region")
                     .withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")})
                     .join(to_pivot, ["a", "b"], "left").withColumn("distance", F.col("d")))
-        left = rest.select("region", "node", "distance").checkpoint()
+        left = rest.select("region", "node", "distance").transform(checkpointed)
         labels = connected_components(links)
         step += 1
     grouped = (profile.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")

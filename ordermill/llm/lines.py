@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.session import checkpoint_root
+from ordermill.session import checkpointed
 
 # Candidate lists up to this many rows (32 MB of keys) are sent to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -77,18 +77,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     with a null id are not compared, and rows that repeat an id count as one
     text. Other columns are not read.
     """
-    checkpoint_root(docs.sparkSession)
     lines = _lines(docs, id_col, text_col, min_words)
     digest = ["h1", "h2"]
     distinct = (lines.select(*digest, "at", _halves(F.col("words")).alias("halves")).groupBy(*digest)
-                .agg(F.min("at").alias("at"), F.max("at").alias("last"), F.any_value("halves").alias("halves")).checkpoint())
+                .agg(F.min("at").alias("at"), F.max("at").alias("last"), F.any_value("halves").alias("halves")).transform(checkpointed))
     halves = distinct.select(*digest, F.explode("halves").alias("half"))
     shared = (halves.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high"))
               .where("low != high").select("half"))
-    candidates = halves.join(shared, "half", "left_semi").select(*digest).distinct().checkpoint()
+    candidates = halves.join(shared, "half", "left_semi").select(*digest).distinct().transform(checkpointed)
     few = candidates.count() <= BROADCAST_ROWS
     known = (lines.join(F.broadcast(candidates) if few else candidates, digest, "left_semi")
-             .groupBy(*digest).agg(F.min("at").alias("at"), F.any_value("words").alias("words")).checkpoint())
+             .groupBy(*digest).agg(F.min("at").alias("at"), F.any_value("words").alias("words")).transform(checkpointed))
     keys = _neighbourhood(known)
     # The same deletion, or a line that is itself the key, leaves one edit; two deletions may leave two.
     same = keys.groupBy("key", "gone").agg(F.min("at").alias("first"))

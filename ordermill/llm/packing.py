@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.tokenizer import encoder
-from ordermill.session import checkpoint_root
+from ordermill.session import checkpointed
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, id_col: str = "doc_id",
@@ -94,11 +94,10 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     Equal lengths are placed in order of id and piece. An empty table gives none.
     """
     spark = pieces.sparkSession
-    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranked = (pieces.repartitionByRange(parts, F.desc("length"), "id", "piece")
               .sortWithinPartitions(F.desc("length"), "id", "piece")
-              .withColumn("place", F.monotonically_increasing_id()).checkpoint())
+              .withColumn("place", F.monotonically_increasing_id()).transform(checkpointed))
     # The high bits of place are the partition. Ranges overlap in one length at most, so these
     # are no more rows than partitions and lengths together.
     runs = (ranked.groupBy("length", F.shiftright("place", 33).alias("part"))

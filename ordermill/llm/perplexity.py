@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.shared import create_file, map_file
 from ordermill.llm.words import U64, mix, text_slices, word_hashes
-from ordermill.session import scratch_folder
+from ordermill.session import checkpointed, scratch_folder
 
 START, END = U64(1), U64(2)
 _PAIR = U64(0x9FB21C651E98DF25)
@@ -140,7 +140,7 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel | None:
 
     words = (texts.mapInArrow(count_words, "bucket long, c0 binary, c1 binary").groupBy("bucket")
              .applyInArrow(merge_words, "bucket long, c0 binary, c1 binary, n long, types long, top binary, top_n binary")
-             .checkpoint())
+             .transform(checkpointed))
     # One row per bucket with its 64 most frequent words.
     parts = words.select("n", "types", "top", "top_n").collect()
     if not parts:
@@ -201,7 +201,7 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel | None:
 
     pairs = (texts.mapInArrow(count_pairs, "bucket long, c0 binary, c1 binary, c2 binary").groupBy("bucket")
              .applyInArrow(merge_pairs, "bucket long, c0 binary, c1 binary, file string, source long, seen array<long>, n long")
-             .checkpoint())
+             .transform(checkpointed))
 
     def merge_stats(table: pa.Table) -> pa.Table:
         keys, stats = [], []

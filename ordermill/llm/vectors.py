@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.graph import connected_components
-from ordermill.session import checkpoint_root
+from ordermill.session import checkpointed
 
 CHUNK = 2048
 
@@ -56,7 +56,6 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     their length. Equal vectors always link and are compared once for all copies.
     Repeated ids stay separate rows; other columns are not read.
     """
-    checkpoint_root(vectors.sparkSession)
     vector = F.col("vector")
     usable = (vector.isNotNull() & F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
               & F.exists(vector, lambda x: x != 0))
@@ -89,10 +88,10 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     signed = (distinct.select("node", "vector", "copies")
               .mapInArrow(sign, "node long, copies long, size int, keys array<int>, signs binary, unit binary")
-              .checkpoint())
+              .transform(checkpointed))
     buckets = signed.select("node", "size", F.posexplode("keys").alias("table", "key"))
     large = (buckets.groupBy("size", "table", "key").count().where(F.col("count") > CHUNK)
-             .withColumn("chunks", F.ceil(F.col("count") / CHUNK).cast("int")).drop("count").checkpoint())
+             .withColumn("chunks", F.ceil(F.col("count") / CHUNK).cast("int")).drop("count").transform(checkpointed))
     full = signed.select("node", "copies", "size", "signs", "unit", F.posexplode("keys").alias("table", "key"))
     chunks = F.coalesce("chunks", F.lit(1))
     placed = (full.join(large, ["size", "table", "key"], "left")
@@ -129,7 +128,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
             yield settle(held)
 
     found = (placed.repartition(*group).sortWithinPartitions(*group).select(*group, "side", "node", "copies", "signs", "unit")
-             .mapInArrow(compare, "node long, root long, links long").checkpoint())
+             .mapInArrow(compare, "node long, root long, links long").transform(checkpointed))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "root")).withColumnRenamed("component", "class")
     known = (rows.select("id", "node").join(distinct.select("node", "copies"), "node", "left")
