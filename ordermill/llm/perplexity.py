@@ -23,7 +23,7 @@ from ordermill.session import checkpointed, scratch_folder
 START, END = U64(1), U64(2)
 _PAIR = U64(0x9FB21C651E98DF25)
 # Word pairs a task holds before it sends them on.
-HELD = 3_000_000
+HELD = 1_000_000
 # Per word: occurrences; followers in all, and types of followers seen once, twice, more often; types of predecessors.
 WORD_COLUMNS = 6
 
