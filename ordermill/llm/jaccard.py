@@ -124,7 +124,7 @@ def _regions(docs: DataFrame, text_col: str, n: int, percent: int) -> DataFrame:
                 keys.append(_cell_keys(hashes, percent))
                 nodes.append(np.full(len(keys[-1]), node, np.int64))
                 held += len(keys[-1])
-                if held > 2_000_000:
+                if held > 1_000_000:
                     yield pack(keys, nodes)
                     keys, nodes, held = [], [], 0
         if keys:
