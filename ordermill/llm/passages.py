@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.words import U64, mix, text_slices, word_hashes, word_spans
+from ordermill.session import checkpointed
 
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 _FACTORS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
@@ -74,7 +75,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     units = text_units(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     firsts = (units.groupBy("h1", "h2").agg(F.min(F.struct("id", "unit")).alias("first"),
                                             F.max(F.struct("id", "unit")).alias("last"))
-              .where("first != last").select("h1", "h2", "first"))
+              .where("first != last").select("h1", "h2", "first").transform(checkpointed))
     later = (units.join(firsts, ["h1", "h2"]).where(F.struct("id", "unit") != F.col("first"))
              .select("id", "unit", "start", "length", "words", F.col("first.id").alias("first_id"))
              .dropDuplicates(["id", "unit"]))
