@@ -21,13 +21,13 @@ BROADCAST_ROWS = 1_000_000
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """(at, h1, h2, words) of each line with enough words; at is (id, line)."""
+    """(at, digest, n, words) of each line with enough words; at is (id, line), n the number of words."""
     split = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "content"))
-    words = F.filter(F.split(F.lower(F.translate("content", "\t\r\f\u000b", "    ")), " "), lambda w: w != "")
+    words = F.array_remove(F.split(F.lower("content"), " "), "")
     return (split.select(F.struct("id", "line").alias("at"), words.alias("words"))
             .where(F.size("words") >= min_words)
-            .select("at", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"), "words"))
+            .select("at", F.xxhash64("words").alias("digest"), F.size("words").alias("n"), "words"))
 
 
 def _halves(words: Column) -> Column:
@@ -41,7 +41,7 @@ def _halves(words: Column) -> Column:
 
 
 def _neighbourhood(lines: DataFrame) -> DataFrame:
-    """(h1, h2, at, key, gone): the line itself (gone 0) and each deletion of its gone-th word.
+    """(digest, n, at, key, gone): the line itself (gone 0) and each deletion of its gone-th word.
 
     A key combines the hashes of neighbouring words, so a deletion changes
     three terms of it and a long line costs no more per key than a short one.
@@ -53,9 +53,9 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
     deleted = F.transform(F.sequence(F.lit(1), F.size("w") - 2), lambda i: F.col("whole").bitwiseXOR(
         pair(i - 1, i)).bitwiseXOR(pair(i, i + 1)).bitwiseXOR(pair(i - 1, i + 1)))
     keyed = edged.withColumn("whole", whole)
-    keys = keyed.select("h1", "h2", "at", F.size("words").alias("n"),
+    keys = keyed.select("digest", "n", "at",
                         F.posexplode(F.concat(F.array("whole"), deleted)).alias("gone", "key"))
-    return keys.select("h1", "h2", "at", "gone", F.xxhash64("key", F.col("n") - (F.col("gone") > 0).cast("int")).alias("key"))
+    return keys.select("digest", "n", "at", "gone", F.xxhash64("key", F.col("n") - (F.col("gone") > 0).cast("int")).alias("key"))
 
 
 def _within_one_edit(a: str, b: str) -> Column:
@@ -72,17 +72,18 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns id_col, line (from 0), kept_<id_col>, kept_line and n_edits (0 or 1).
     Lines rank by id and number; the earliest neighbour is named as kept. Words
-    compare in lower case, spacing is ignored, and lines under ``min_words``
+    compare in lower case, repeated spaces are ignored, and lines under ``min_words``
     words are never reported. Null and empty texts have no lines to report, rows
     with a null id are not compared, and rows that repeat an id count as one
     text. Other columns are not read.
     """
     lines = _lines(docs, id_col, text_col, min_words)
-    digest = ["h1", "h2"]
-    distinct = (lines.select(*digest, "at", _halves(F.col("words")).alias("halves")).groupBy(*digest)
-                .agg(F.min("at").alias("at"), F.max("at").alias("last"), F.any_value("halves").alias("halves")).transform(checkpointed))
+    digest = ["digest", "n"]
+    places = lines.select(*digest, "at", _halves(F.col("words")).alias("halves")).transform(checkpointed)
+    distinct = (places.groupBy(*digest).agg(F.min("at").alias("at"), F.max("at").alias("last"),
+                                            F.any_value("halves").alias("halves")).transform(checkpointed))
     halves = distinct.select(*digest, F.explode("halves").alias("half"))
-    shared = (halves.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high"))
+    shared = (halves.groupBy("half").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
               .where("low != high").select("half"))
     candidates = halves.join(shared, "half", "left_semi").select(*digest).distinct().transform(checkpointed)
     few = candidates.count() <= BROADCAST_ROWS
@@ -99,8 +100,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     edited = (known.join(near, digest).join(other, "kept").where(_within_one_edit("words", "kept_words"))
               .select(*digest, "kept"))
     gone = (distinct.select(*digest, "at", "last").join(edited, digest, "left")
-            .where("kept is not null or at != last").select(*digest, F.col("at").alias("first"), "kept"))
-    return (lines.select(*digest, "at").join(gone, digest)
+            .where("kept is not null or at != last").select(*digest, F.col("at").alias("first"), "kept")
+            .transform(checkpointed))
+    return (places.select(*digest, "at").join(gone, digest)
             .where("kept is not null or at != first")
             .select(F.col("at.id").alias(id_col), F.col("at.line").alias("line"),
                     F.coalesce("kept.id", "first.id").alias(f"kept_{id_col}"),
