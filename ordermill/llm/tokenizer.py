@@ -15,8 +15,8 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-# Words kept per worker (about 100 MB); beyond that the memory of words starts anew.
-WORDS = 400_000
+# Words kept per worker (about 200 MB); beyond that the memory of words starts anew.
+WORDS = 1_000_000
 _BOUNDARY = re.compile(r"(?<=\S)(?= )")
 _AFTER_SPACE = re.compile(r"\s ")
 
