@@ -95,7 +95,8 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (pieces.repartitionByRange(parts, F.desc("length"), "id", "piece")
+    # Stored first: finding the ranges reads the rows once more.
+    ranked = (pieces.transform(checkpointed).repartitionByRange(parts, F.desc("length"), "id", "piece")
               .sortWithinPartitions(F.desc("length"), "id", "piece")
               .withColumn("place", F.monotonically_increasing_id()).transform(checkpointed))
     # The high bits of place are the partition. Ranges overlap in one length at most, so these

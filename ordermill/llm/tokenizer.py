@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 # Words kept per worker (about 200 MB); beyond that the memory of words starts anew.
 WORDS = 1_000_000
 _BOUNDARY = re.compile(r"(?<=\S)(?= )")
-_AFTER_SPACE = re.compile(r"\s ")
+_AFTER_SPACE = re.compile(r" (?<=\s )")
 
 
 def default_tokenizer() -> str:
