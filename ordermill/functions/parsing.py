@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # A day-first date: day and month of one or two digits, a four-digit year,
-# nothing else (no spaces, no other separators).
-DAY_FIRST_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# nothing else (no spaces, no other separators, no line break at the end).
+DAY_FIRST_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Surrounding white space, as Java regex \s sees it.
 _EDGE_SPACE = r"^\s+|\s+$"

@@ -22,13 +22,17 @@ def order_totals(lines: DataFrame) -> DataFrame:
     """Per order over the raw lines: lines, total parsed price, rounded total profit.
 
     Prices are summed exactly as decimals of their text and converted once, so
-    the total does not depend on how lines are spread over tasks.
+    the total does not depend on how lines are spread over tasks. The few that
+    no such decimal holds (over 20 integer or 12 fraction digits) are added as doubles.
     """
     price = plain_price("price")
-    exact = F.when(price.isNotNull(), strip_white_space("price").try_cast("decimal(38,12)"))
+    text = strip_white_space("price")
+    exact = F.when(text.rlike(r"^[+-]?[0-9]{1,20}(\.[0-9]{1,12})?\z"), text.try_cast("decimal(38,12)"))
+    total = F.sum(exact).cast("double")
+    rest = F.sum(F.when(exact.isNull(), price))
     return (lines.groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.sum(exact).cast("double").alias("total_price"),
+                 F.coalesce(total + rest, total, rest).alias("total_price"),
                  money(F.sum(profit_decimal("profit"))).alias("TotalProfit")))
 
 

@@ -102,10 +102,15 @@ def merge_by_received_month(lines: DataFrame, customers: DataFrame, products: Da
                             store: TotalsStore) -> DataFrame:
     """Merge order lines month by month of arrival, in time order, into ``store``.
 
-    Every month's batch totals come from one pass over the lines (grouped by
-    arrival month as well as the table's keys); the months are then upserted one at
-    a time, oldest first, each logged before the next starts.
+    A merged batch is logged under the latest receive time in it, and a run reads
+    only lines received later than the last one logged, so lines that arrive later
+    in a month already merged are added by the next run. Every month's batch totals
+    come from one pass over the new lines; the months are then upserted one at a
+    time, oldest first, each logged before the next starts.
     """
+    done = max((e.batch_id for e in store.merged()), default=None)
+    if done is not None:
+        lines = lines.where(F.col("received_at") > F.lit(done).cast(lines.schema["received_at"].dataType))
     keyed = lines.withColumn("received_month", _month_key())
     master = build_master(keyed, customers, products, carry=("received_month",))
     monthly = (master.groupBy("received_month", "year", F.col("category").alias("Category"),
@@ -113,14 +118,12 @@ def merge_by_received_month(lines: DataFrame, customers: DataFrame, products: Da
                               F.col("customer_name").alias("CustomerName"))
                .agg(F.sum("profit").cast("decimal(38,6)").alias("profit_sum"),
                     F.count(F.lit(1)).alias("n_lines")))
-    months = [r.received_month for r in
-              keyed.select("received_month").where(F.col("received_month").isNotNull())
-              .distinct().orderBy("received_month").collect()]
-    done = {e.batch_id for e in store.merged()}
-    pending = [m for m in months if m not in done]
-    if pending:
+    months = (keyed.where(F.col("received_month").isNotNull()).groupBy("received_month")
+              .agg(F.max("received_at").cast("timestamp_ntz").cast("string").alias("until"))
+              .orderBy("received_month").collect())
+    if months:
         monthly = checkpointed(monthly)
-        for m in pending:
-            store.merge(m, monthly.where(F.col("received_month") == m).drop("received_month"))
+        for m in months:
+            store.merge(m.until, monthly.where(F.col("received_month") == m.received_month).drop("received_month"))
     return store.report()
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
+import zlib
 import re
 import zipfile
 from decimal import Decimal, InvalidOperation
@@ -75,8 +77,9 @@ def _number_text(v: str) -> str:
         d = Decimal(v)
     except InvalidOperation:
         return v
-    if d.is_finite() and d == d.to_integral_value():
-        return str(d.quantize(Decimal(1)))
+    # Spreadsheet numbers are doubles, so an exponent beyond theirs is not written out.
+    if d.is_finite() and d.adjusted() < 400 and d == d.to_integral_value():
+        return f"{d.to_integral_value():f}"
     return v
 
 
@@ -157,7 +160,7 @@ def decode_workbook(body: bytes, width: int, skip_header: bool = True):
             records.append(tuple(values))
             el.clear()
     except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError, StopIteration,
-            EOFError, OSError):
+            EOFError, OSError, zlib.error, lzma.LZMAError, RuntimeError, ArithmeticError, TypeError):
         return "malformed", []
     return ("ok" if records else "no_records"), records
 
@@ -175,8 +178,12 @@ def decode_csv(body: bytes, header: tuple[str, ...]):
         return "malformed", []
     if text.startswith("\ufeff"):
         text = text[1:]
+    # Only LF and CRLF end a record. The reader would also stop at a lone CR, so those are masked.
+    mask = next(chr(c) for c in range(0xE000, 0x110000) if chr(c) not in text)
+    text = re.sub("\r(?!\n)", mask, text)
     try:
-        rows = [r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r]
+        rows = [[f.replace(mask, "\r") for f in r]
+                for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r]
     except csv.Error:
         return "malformed", []
     if not rows or tuple(rows[0]) != tuple(header):

@@ -58,6 +58,9 @@ class KeyedSnapshotSink:
             last = self._last
         else:
             if self._entry(spark, batch_id) is not None:
+                # Stored before a stop, but not yet committed by the stream. It must still be
+                # evaluated: that is what writes the stream's own state for this batch.
+                batch.write.format("noop").mode("overwrite").save()
                 return
             last = self._latest_before(spark, batch_id)
         if last is not None:

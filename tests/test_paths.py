@@ -46,8 +46,8 @@ def test_readers_by_path_match_landed_readers(spark, sf01, landing):
 
 
 def test_json_lines_by_path(spark, sf01, landing):
-    from ordermill.sources.orders_json import read_order_folder
-    got = read_order_folder(spark, f"{landing}/orders-lines", json_lines=True).drop("file_path")
+    from ordermill.sources.orders_json import read_order_lines
+    got = read_order_lines(spark, f"{landing}/orders-lines")[0].drop("file_path")
     files = read_table(spark, sf01, "landed_files").where("file_format = 'jsonl'")
     expected = scan.scan_orders(files).drop("file_path")
     key = lambda t: tuple("" if x is None else str(x) for x in t)
