@@ -107,9 +107,10 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.nd
     """
     stops = np.cumsum(counts)
     starts = stops - counts
-    rolled = np.zeros(max(len(words) - n + 1, 0), U64)
-    for k in range(n):
-        rolled += words[k:len(words) - n + 1 + k] * _STEP[k]
+    full = max(len(words) - n + 1, 0)
+    rolled = np.zeros(full, U64)
+    for k in range(n if full else 0):
+        rolled += words[k:k + full] * _STEP[k]
     per_row = np.where(counts >= n, counts - n + 1, np.minimum(counts, 1))
     out = np.zeros(int(per_row.sum()), U64)
     at = np.cumsum(per_row) - per_row
