@@ -177,6 +177,11 @@ def _member_sets(docs: DataFrame, id_col: str, text_col: str, n: int, wanted: Da
             .mapInArrow(sets, "node long, hashes binary").dropDuplicates(["node"]))
 
 
+def _pairs(met: DataFrame) -> DataFrame:
+    """Distinct (a, b) of the (node, pivot) that met, the smaller first."""
+    return met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+
+
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b, common, total): sizes of intersection and union for each pair of sets."""
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,8 +219,13 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
               .join(left.select("node").distinct(), "node").select("id", "node"))
     sets = _member_sets(docs, id_col, text_col, n, wanted).transform(checkpointed)
-    links = left.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    labels = left.select("node", F.col("node").alias("component")).limit(0)
+    close = lambda found: found.where(100 * F.col("common") >= percent * F.col("total")).select("a", "b")
+    # Two comparisons per set, with the lowest and the highest pivot of all its regions, connect most groups.
+    ends = left.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    first = left.join(ends, "region").groupBy("node").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    met = first.select("node", F.explode(F.array("low", "high")).alias("pivot")).where("node != pivot")
+    links = close(_compare(_pairs(met), sets)).transform(checkpointed)
+    labels = connected_components(links)
     step = 0
     while not left.isEmpty():
         known = left.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -229,11 +239,10 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         window = F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - percent / 100 + 1e-9
         met = (known.join(pivots, "region").where("component != of")
                .where(F.coalesce(window, F.lit(True))))
-        compared = _compare(met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-                            .distinct(), sets).transform(checkpointed)
-        links = links.union(compared.where(100 * F.col("common") >= percent * F.col("total")).select("a", "b"))
+        compared = _compare(_pairs(met), sets).transform(checkpointed)
+        links = links.union(close(compared))
         rest = known.join(pivots.select("region", F.col("pivot").alias("node")), ["region", "node"], "left_anti")
-        if step == 0:  # the first pivot of a region was compared with every member
+        if step == 0:  # the first pivot of a region was compared with all members not connected to it
             to_pivot = compared.select("a", "b", (1 - F.col("common") / F.col("total")).alias("d"))
             rest = (rest.join(pivots.select("region", "pivot"), "region")
                     .withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")})
