@@ -2,18 +2,22 @@
 
 Jaccard distance is a metric, but unrelated texts all lie at distance 1 from
 each other, so pivots drawn from the whole corpus separate nothing. Regions
-are therefore cut in two steps:
+are therefore cut by other means, and pivots work inside them:
 
 1. *Rings and cells.* Documents fall into rings by set size; one whose partners
    may lie in the next ring is copied there. Within a ring the hash range is cut
    into cells. A link allows a bounded number of differing shingles, so two
    linked documents agree on at least one whole cell among the first few
    non-empty ones. Documents that agree on a cell form a region.
-2. *Pivots.* In each region a pivot is compared with every member. The triangle
-   inequality then rules out pairs whose distances to the pivot differ by more
-   than the linking distance, members already connected need no comparison,
-   and what is left of the region is joined again with further pivots until
-   all of it is connected or compared.
+2. *Pivots.* The member of a region with the smallest share of own shingles, those
+   that no other set has, is its hub. A set with too many own shingles to link
+   with anything in its regions leaves them; every other set is compared with
+   the best hub it meets, which connects most groups.
+3. *Windows.* The members not connected to the bulk of their region become
+   pivots, and the region is joined with them until all of it is connected or
+   compared. The triangle inequality rules out pairs whose distances to one hub
+   differ by more than the linking distance, and own shingles rule out pairs
+   that can't have enough in common.
 
 No link between different components is missed, and no group is expanded into
 all its pairs.
@@ -34,8 +38,8 @@ from ordermill.session import checkpointed
 
 # Member lists up to this many rows (16 MB of ids) are sent to every executor.
 BROADCAST_ROWS = 1_000_000
-# Pivots per region in the first, second, ... join of a region; the last holds for all later ones.
-PIVOTS = (1, 4, 16, 64)
+# A region is joined with this many pivots at first, and with so many times more each time it is joined again.
+PIVOTS = 4
 
 
 def _max_difference(size: int, percent: int) -> int:
@@ -90,26 +94,36 @@ def shingle_profile(docs: DataFrame, id_col: str, text_col: str, n: int) -> Data
         profile, f"id {id_type}, n_shingles long, set_id long")
 
 
+def _buckets(df: DataFrame) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8)
+
+
+def _packed(key: np.ndarray, node: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket of the key range, with the keys and nodes that fall into it."""
+    bucket = ((key >> U64(32)) * U64(buckets)) >> U64(32)
+    order = np.argsort(bucket, kind="stable")
+    key, node, bucket = key[order], node[order], bucket[order]
+    at = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+    cut = [*at[1:], len(key)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[at].astype(np.int32)),
+         pa.array([key[i:j].tobytes() for i, j in zip(at, cut, strict=True)], pa.binary()),
+         pa.array([node[i:j].tobytes() for i, j in zip(at, cut, strict=True)], pa.binary())],
+        ["bucket", "keys", "nodes"])
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return (np.frombuffer(b"".join(table.column("keys").to_pylist()), U64),
+            np.frombuffer(b"".join(table.column("nodes").to_pylist()), np.int64))
+
+
 def _regions(docs: DataFrame, text_col: str, n: int, percent: int) -> DataFrame:
     """(region, node): the sets that agree on a cell, for cells that two or more sets share.
 
     Cells travel as packed arrays, one row per task and bucket, and copies of a
     set are merged before they are sent. Regions with the same members are kept once.
     """
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8)
-
-    def pack(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
-        key, node = np.concatenate(keys), np.concatenate(nodes)
-        bucket = ((key >> U64(32)) * U64(buckets)) >> U64(32)
-        order = np.argsort(bucket, kind="stable")
-        key, node, bucket = key[order], node[order], bucket[order]
-        at = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
-        cut = [*at[1:], len(key)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(bucket[at].astype(np.int32)),
-             pa.array([key[i:j].tobytes() for i, j in zip(at, cut, strict=True)], pa.binary()),
-             pa.array([node[i:j].tobytes() for i, j in zip(at, cut, strict=True)], pa.binary())],
-            ["bucket", "keys", "nodes"])
+    buckets = _buckets(docs)
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -125,14 +139,13 @@ def _regions(docs: DataFrame, text_col: str, n: int, percent: int) -> DataFrame:
                 nodes.append(np.full(len(keys[-1]), node, np.int64))
                 held += len(keys[-1])
                 if held > 1_000_000:
-                    yield pack(keys, nodes)
+                    yield _packed(np.concatenate(keys), np.concatenate(nodes), buckets)
                     keys, nodes, held = [], [], 0
         if keys:
-            yield pack(keys, nodes)
+            yield _packed(np.concatenate(keys), np.concatenate(nodes), buckets)
 
     def shared(table: pa.Table) -> pa.Table:
-        key = np.frombuffer(b"".join(table.column("keys").to_pylist()), U64)
-        node = np.frombuffer(b"".join(table.column("nodes").to_pylist()), np.int64)
+        key, node = _unpacked(table)
         order = np.argsort(key)
         key, node = key[order], node[order]
         same = key[1:] == key[:-1]
@@ -177,6 +190,46 @@ def _member_sets(docs: DataFrame, id_col: str, text_col: str, n: int, wanted: Da
             .mapInArrow(sets, "node long, hashes binary").dropDuplicates(["node"]))
 
 
+def _only_once(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, with its node, or with 0 where it occurs again or came with 0."""
+    order = np.argsort(key)
+    key, node = key[order], node[order]
+    starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[:len(key)])
+    return key[starts], np.where(np.diff(np.append(starts, len(key))) == 1, node[starts], 0)
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """(node, own): how many shingles of a set no other set in ``sets`` has, where there are any.
+
+    A shingle that several sets of a task have is sent once, so frequent ones cost little.
+    """
+    buckets = _buckets(sets)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys: list[np.ndarray] = []
+        nodes: list[np.ndarray] = []
+        held = 0
+        for batch in batches:
+            for node, hashes in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                keys.append(np.frombuffer(hashes.as_buffer(), U64))
+                nodes.append(np.full(len(keys[-1]), node, np.int64))
+                held += len(keys[-1])
+                if held > 1_000_000:
+                    yield _packed(*_only_once(np.concatenate(keys), np.concatenate(nodes)), buckets)
+                    keys, nodes, held = [], [], 0
+        if keys:
+            yield _packed(*_only_once(np.concatenate(keys), np.concatenate(nodes)), buckets)
+
+    def count(table: pa.Table) -> pa.Table:
+        _, node = _only_once(*_unpacked(table))
+        node, own = np.unique(node[node != 0], return_counts=True)
+        return pa.table({"node": node, "own": own.astype(np.int64)})
+
+    return (sets.select("node", "hashes").mapInArrow(send, "bucket int, keys binary, nodes binary")
+            .groupBy("bucket").applyInArrow(count, "node long, own long")
+            .groupBy("node").agg(F.sum("own").alias("own")))
+
+
 def _pairs(met: DataFrame) -> DataFrame:
     """Distinct (a, b) of the (node, pivot) that met, the smaller first."""
     return met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
@@ -214,42 +267,53 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     table gives an empty result.
     """
     profile = shingle_profile(docs, id_col, text_col, n).transform(checkpointed)
-    left = _regions(docs, text_col, n, percent).withColumn("distance", F.lit(None).cast("double")).transform(checkpointed)
+    regions = _regions(docs, text_col, n, percent).transform(checkpointed)
     wanted = (profile.where("set_id is not null and id is not null").groupBy(F.col("set_id").alias("node"))
-              .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-              .join(left.select("node").distinct(), "node").select("id", "node"))
-    sets = _member_sets(docs, id_col, text_col, n, wanted).transform(checkpointed)
+              .agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"))
+              .join(regions.select("node").distinct(), "node").transform(checkpointed))
+    sets = _member_sets(docs, id_col, text_col, n, wanted.select("id", "node")).transform(checkpointed)
+    # What a set can have in common with others is at most its shingles that are not its own.
+    facts = (wanted.join(_own_shingles(sets), "node", "left")
+             .select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")))
+    members = regions.join(facts, "node").transform(checkpointed)
+    smallest = members.groupBy("region").agg(F.min("size").alias("least"))
+    union = F.col("size") + F.greatest("least", "common") - F.col("common")
+    members = (members.join(smallest, "region").where(100 * F.col("common") >= percent * union)
+               .drop("least").transform(checkpointed))
+    hubs = members.groupBy("region").agg(
+        F.min(F.struct((1 - F.col("common") / F.col("size")).alias("share"), F.col("node").alias("hub"))).alias("best"))
+    nearest = (members.join(hubs, "region").groupBy("node").agg(F.min("best").alias("best"))
+               .select("node", F.col("best.hub").alias("hub")))
+    compared = _compare(_pairs(nearest.where("node != hub").withColumnRenamed("hub", "pivot")), sets).transform(checkpointed)
     close = lambda found: found.where(100 * F.col("common") >= percent * F.col("total")).select("a", "b")
-    # Two comparisons per set, with the lowest and the highest pivot of all its regions, connect most groups.
-    ends = left.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    first = left.join(ends, "region").groupBy("node").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    met = first.select("node", F.explode(F.array("low", "high")).alias("pivot")).where("node != pivot")
-    links = close(_compare(_pairs(met), sets)).transform(checkpointed)
+    links = close(compared)
     labels = connected_components(links)
-    step = 0
+    apart = compared.select("a", "b", (1 - F.col("common") / F.col("total")).alias("distance"))
+    nearest = (nearest.withColumns({"a": F.least("node", "hub"), "b": F.greatest("node", "hub")})
+               .join(apart, ["a", "b"], "left")
+               .select("node", "hub", F.coalesce("distance", F.lit(0.0)).alias("distance")))
+    left = members.join(nearest, "node").transform(checkpointed)
+    turns = PIVOTS
     while not left.isEmpty():
         known = left.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        live = (known.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                .where("low != high").select("region"))
-        known = known.join(live, "region").transform(checkpointed)
-        order = F.row_number().over(Window.partitionBy("region").orderBy("node"))
-        pivots = (known.withColumn("turn", order).where(F.col("turn") <= PIVOTS[min(step, len(PIVOTS) - 1)])
-                  .select("region", F.col("node").alias("pivot"), F.col("component").alias("of"),
-                          F.col("distance").alias("pivot_distance")).transform(checkpointed))
+        parts = known.groupBy("region", "component").agg(F.count(F.lit(1)).alias("part"))
+        live = parts.groupBy("region").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
+        known = (known.join(parts, ["region", "component"]).join(live.select("region"), "region")
+                 .transform(checkpointed))
+        order = F.row_number().over(Window.partitionBy("region").orderBy("part", "node"))
+        pivots = (known.withColumn("turn", order).where(F.col("turn") <= turns)
+                  .select("region", *(F.col(c).alias(f"pivot_{c}") for c in known.columns if c != "region"))
+                  .withColumnRenamed("pivot_node", "pivot").transform(checkpointed))
+        common = F.least("common", "pivot_common")
         window = F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - percent / 100 + 1e-9
-        met = (known.join(pivots, "region").where("component != of")
-               .where(F.coalesce(window, F.lit(True))))
-        compared = _compare(_pairs(met), sets).transform(checkpointed)
-        links = links.union(close(compared))
-        rest = known.join(pivots.select("region", F.col("pivot").alias("node")), ["region", "node"], "left_anti")
-        if step == 0:  # the first pivot of a region was compared with all members not connected to it
-            to_pivot = compared.select("a", "b", (1 - F.col("common") / F.col("total")).alias("d"))
-            rest = (rest.join(pivots.select("region", "pivot"), "region")
-                    .withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")})
-                    .join(to_pivot, ["a", "b"], "left").withColumn("distance", F.col("d")))
-        left = rest.select("region", "node", "distance").transform(checkpointed)
+        met = (known.join(pivots, "region").where("component != pivot_component")
+               .where(100 * common >= percent * (F.col("size") + F.col("pivot_size") - common))
+               .where((F.col("hub") != F.col("pivot_hub")) | window))
+        links = links.union(close(_compare(_pairs(met), sets))).transform(checkpointed)
+        left = (known.join(pivots.select("region", F.col("pivot").alias("node")), ["region", "node"], "left_anti")
+                .select(*left.columns).transform(checkpointed))
         labels = connected_components(links)
-        step += 1
+        turns *= PIVOTS
     grouped = (profile.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
     smallest = (grouped.where("component is not null").groupBy("component")
