@@ -103,7 +103,7 @@ def _packed(key: np.ndarray, node: np.ndarray, buckets: int) -> pa.RecordBatch:
     bucket = ((key >> U64(32)) * U64(buckets)) >> U64(32)
     order = np.argsort(bucket, kind="stable")
     key, node, bucket = key[order], node[order], bucket[order]
-    at = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+    at = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))[:len(key)])
     cut = [*at[1:], len(key)]
     return pa.RecordBatch.from_arrays(
         [pa.array(bucket[at].astype(np.int32)),
@@ -202,6 +202,7 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     """(node, own): how many shingles of a set no other set in ``sets`` has, where there are any.
 
     A shingle that several sets of a task have is sent once, so frequent ones cost little.
+    Counts of one bucket of shingles travel as packed arrays too, as most sets are in all buckets.
     """
     buckets = _buckets(sets)
 
@@ -223,11 +224,17 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         _, node = _only_once(*_unpacked(table))
         node, own = np.unique(node[node != 0], return_counts=True)
-        return pa.table({"node": node, "own": own.astype(np.int64)})
+        return pa.Table.from_batches([_packed(node.view(U64), own.astype(np.int64), buckets)])
 
-    return (sets.select("node", "hashes").mapInArrow(send, "bucket int, keys binary, nodes binary")
-            .groupBy("bucket").applyInArrow(count, "node long, own long")
-            .groupBy("node").agg(F.sum("own").alias("own")))
+    def total(table: pa.Table) -> pa.Table:
+        key, own = _unpacked(table)
+        node, at = np.unique(key.view(np.int64), return_inverse=True)
+        return pa.table({"node": node, "own": np.bincount(at, own, len(node)).astype(np.int64)})
+
+    packed = "bucket int, keys binary, nodes binary"
+    return (sets.select("node", "hashes").mapInArrow(send, packed)
+            .groupBy("bucket").applyInArrow(count, packed)
+            .groupBy("bucket").applyInArrow(total, "node long, own long"))
 
 
 def _pairs(met: DataFrame) -> DataFrame:
