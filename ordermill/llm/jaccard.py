@@ -104,7 +104,7 @@ def _packed(key: np.ndarray, node: np.ndarray, buckets: int) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     key, node, bucket = key[order], node[order], bucket[order]
     at = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))[:len(key)])
-    cut = [*at[1:], len(key)]
+    cut = np.append(at, len(key))[1:]
     return pa.RecordBatch.from_arrays(
         [pa.array(bucket[at].astype(np.int32)),
          pa.array([key[i:j].tobytes() for i, j in zip(at, cut, strict=True)], pa.binary()),

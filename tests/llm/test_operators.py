@@ -77,6 +77,13 @@ def test_jaccard_groups(docs, texts, n, percent):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_own_shingles_count_what_no_other_set_has(spark):
+    sets = {-5: [1, 2 << 60, 3 << 61], 7: [1, 2 << 60], 9: [1, 5 << 60, 11 << 60], 11: [4]}
+    rows = [(node, np.array(s, np.uint64).tobytes()) for node, s in sets.items()]
+    frame = spark.createDataFrame(rows, "node long, hashes binary").repartition(3)
+    assert {tuple(r) for r in jaccard._own_shingles(frame).collect()} == {(-5, 1), (9, 2), (11, 1)}
+
+
 def test_one_of_each_group_keeps_columns(docs):
     kept = jaccard.keep_one_per_group(docs)
     assert set(kept.columns) == set(docs.columns) and 0 < kept.count() < docs.count()
