@@ -99,6 +99,13 @@ def word_hashes(texts: pa.Array, breaks: np.ndarray = _SPACE) -> tuple[np.ndarra
     return hashes, np.diff(np.searchsorted(starts, ends - ends[0]))
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """Hash of each run of ``counts`` words from ``starts`` on; equal runs hash alike wherever they stand."""
+    sums = np.zeros(len(words) + 1, U64)
+    np.cumsum(words * _power(_BASE, len(words)), out=sums[1:])
+    return mix((sums[starts + counts] - sums[starts]) * _power(_INVERSE, len(words))[starts])
+
+
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash of every n-word shingle in order, number of shingles of each row).
 

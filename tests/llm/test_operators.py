@@ -113,6 +113,35 @@ def test_repeated_passages_come_with_offsets(spark):
     assert len(cut[2]) == len(rows[1][1]) - row.length and cut[1] == rows[0][1] and cut[4] is None
 
 
+def test_repeated_passages_start_and_end_anywhere(spark):
+    """Every window of 25 words that occurs earlier is covered, and nothing else."""
+    rng = random.Random(8)
+    rows = [words(rng, 300) for _ in range(4)]
+    for n in (24, 25, 26, 31, 40, 69, 120):
+        source, at = rng.choice(rows[:4]), rng.randrange(150)
+        rows.append(words(rng, rng.randrange(60)) + source[at:at + n] + words(rng, rng.randrange(60)))
+    rows += [rows[0], rows[1][:90] + ["new"] + rows[1][91:]]
+    seen, expected = {}, set()
+    for i, row in enumerate(rows):
+        for at in range(len(row) - 24):
+            if seen.setdefault(tuple(row[at:at + 25]), i) != i:
+                expected |= {(i, k) for k in range(at, at + 25)}
+    frame = spark.createDataFrame([(i, " ".join(row)) for i, row in enumerate(rows)], "doc_id long, text string")
+    got = set()
+    for r in passages.repeated_passages(frame).collect():
+        text = " ".join(rows[r.doc_id])
+        first = len(text[:r.start].split())
+        assert len(text[r.start:r.start + r.length].split()) == r.n_words and r.first_doc_id < 4
+        got |= {(r.doc_id, k) for k in range(first, first + r.n_words)}
+    assert got == expected
+
+
+def test_text_that_repeats_itself_keeps_its_first_words(spark):
+    frame = spark.createDataFrame([(1, "a b " * 40)], "doc_id long, text string")
+    (row,) = passages.repeated_passages(frame).collect()
+    assert (row.start, row.n_words, row.first_doc_id) == (50, 55, 1)
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((40, 16))
