@@ -25,8 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier document or line already has."""
-    return _measured(lines.drop_repeated_lines(docs))
+    """Documents without the lines that an earlier document or line already has; copies go as a whole."""
+    return _measured(lines.drop_repeated_lines(docs, drop_emptied=True))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -111,10 +111,22 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_words: int = 8) -> DataFrame:
-    """``docs`` without the lines that ``repeated_lines`` reports; rows and columns stay."""
+                        min_words: int = 8, drop_emptied: bool = False) -> DataFrame:
+    """``docs`` without the lines that ``repeated_lines`` reports; columns stay.
+
+    Rows stay too, unless ``drop_emptied`` is set. Then a text goes as a whole when
+    its cut lines leave no word, or when a line of ``min_words`` words was cut and
+    fewer words than that are left: such a rest of a copy resembles no other text.
+    """
     gone = (repeated_lines(docs, id_col, text_col, min_words).groupBy(id_col)
             .agg(F.collect_set("line").alias("_gone")))
-    kept = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    return (docs.join(gone, id_col, "left")
-            .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)).drop("_gone"))
+    pick = lambda places: F.transform(places, lambda i: F.get("_lines", i))
+    n_words = lambda text: F.size(F.array_remove(F.split(F.translate(text, "\n\r\t", "   "), " "), ""))
+    cut = docs.join(gone, id_col, "left").withColumn("_lines", F.split(F.col(text_col), "\n"))
+    rest = F.array_join(pick(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")), "\n")
+    cut = cut.withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(rest))
+    if drop_emptied:
+        left = n_words(F.col(text_col))
+        long_cut = F.exists(pick(F.col("_gone")), lambda line: n_words(line) >= min_words)
+        cut = cut.where(F.col("_gone").isNull() | (left >= min_words) | ((left > 0) & ~long_cut))
+    return cut.drop("_gone", "_lines")

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ordermill.llm import (
     archives,
     contamination,
@@ -100,6 +101,15 @@ def test_repeated_lines(spark):
     assert cut[3] == "short" and cut[2] == "" and cut[6] is None and cut[1] == rows[0][1]
 
 
+def test_copies_go_with_their_lines(spark):
+    long, other = "a b c d e f g h i j", "k l m n o p q r s t"
+    rows = [(1, long + "\ntitle"), (2, long), (3, long + "\nby someone"), (4, long + "\n" + other), (5, None), (6, "few words"),
+            (7, long + "\none two three\nfour five six\nseven eight nine")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, frame, "").collect()}
+    assert kept == {1: rows[0][1], 4: other, 5: None, 6: "few words", 7: rows[6][1][len(long) + 1:]}
+
+
 def test_repeated_passages_come_with_offsets(spark):
     rng = random.Random(5)
     passage = ". ".join(" ".join(words(rng, 9)) for _ in range(7)) + "."
