@@ -1,4 +1,4 @@
-"""Near-duplicate lines within one edited word, by a deletion-neighbourhood join.
+"""Repeated lines, and near-duplicate ones within one edited word, by a deletion-neighbourhood join.
 
 Two lines lie within one edit (a word changed, added or left out) exactly when
 they become equal after at most one word is deleted from each. Every line emits
@@ -20,13 +20,12 @@ from ordermill.session import checkpointed
 BROADCAST_ROWS = 1_000_000
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """(at, digest, n, words) of each line with enough words; at is (id, line), n the number of words."""
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(at, digest, n, words) of each line that isn't blank; at is (id, line), n the number of words."""
     split = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "content"))
     words = F.array_remove(F.split(F.lower("content"), " "), "")
-    return (split.select(F.struct("id", "line").alias("at"), words.alias("words"))
-            .where(F.size("words") >= min_words)
+    return (split.where(F.col("content").rlike(r"\S")).select(F.struct("id", "line").alias("at"), words.alias("words"))
             .select("at", F.xxhash64("words").alias("digest"), F.size("words").alias("n"), "words"))
 
 
@@ -68,18 +67,19 @@ def _within_one_edit(a: str, b: str) -> Column:
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_words: int = 8) -> DataFrame:
-    """Lines for which an earlier line lies within one edited word.
+    """Lines that repeat an earlier line, or lie within one edited word of it.
 
     Returns id_col, line (from 0), kept_<id_col>, kept_line and n_edits (0 or 1).
     Lines rank by id and number; the earliest neighbour is named as kept. Words
-    compare in lower case, repeated spaces are ignored, and lines under ``min_words``
-    words are never reported. Null and empty texts have no lines to report, rows
-    with a null id are not compared, and rows that repeat an id count as one
-    text. Other columns are not read.
+    compare in lower case and repeated spaces are ignored. Exact repeats are reported
+    at any length; an edited word is allowed from ``min_words`` words on, as short
+    lines that differ in a word have little in common. Blank lines don't count. Null
+    and empty texts have no lines to report, rows with a null id are not compared,
+    and rows that repeat an id count as one text. Other columns are not read.
     """
-    lines = _lines(docs, id_col, text_col, min_words)
+    lines = _lines(docs, id_col, text_col)
     digest = ["digest", "n"]
-    places = lines.select(*digest, "at", _halves(F.col("words")).alias("halves")).transform(checkpointed)
+    places = lines.select(*digest, "at", F.when(F.col("n") >= min_words, _halves(F.col("words"))).alias("halves")).transform(checkpointed)
     distinct = (places.groupBy(*digest).agg(F.min("at").alias("at"), F.max("at").alias("last"),
                                             F.any_value("halves").alias("halves")).transform(checkpointed))
     halves = distinct.select(*digest, F.explode("halves").alias("half"))

@@ -96,9 +96,15 @@ def test_repeated_lines(spark):
             (5, "a b Y d e X g h i j"), (6, None), (7, ""), (8, "b c d e f g h i j a")]
     frame = spark.createDataFrame([(i, t, "x", 1, None) for i, t in rows], SCHEMA)
     got = {(r.doc_id, r.kept_doc_id, r.n_edits) for r in lines.repeated_lines(frame).collect()}
-    assert got == {(2, 1, 0), (3, 1, 1), (4, 1, 1)}
+    assert got == {(2, 1, 0), (3, 1, 0), (3, 1, 1), (4, 1, 1)}
     cut = {r.doc_id: r.text for r in lines.drop_repeated_lines(frame).collect()}
-    assert cut[3] == "short" and cut[2] == "" and cut[6] is None and cut[1] == rows[0][1]
+    assert cut[3] == "" and cut[2] == "" and cut[6] is None and cut[1] == rows[0][1]
+
+
+def test_short_lines_repeat_only_exactly(spark):
+    rows = [(1, "released under the mit license.\n\r\n}"), (2, "Released under the  MIT license.\n\r\nown"), (3, "released under the bsd license.\n}")]
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line, r.kept_doc_id, r.kept_line, r.n_edits) for r in found} == {(2, 0, 1, 0, 0), (3, 1, 1, 2, 0)}
 
 
 def test_copies_go_with_their_lines(spark):
