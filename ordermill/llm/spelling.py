@@ -26,8 +26,8 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 AXES = 32
 # Words from which the regions are cut; they decide where words are placed, never which are found.
 SAMPLE = 100_000
-REGION = 4096
-LEAF = 24
+REGION = 16384
+LEAF = 128
 
 
 def lower(word: Column) -> Column:
@@ -52,6 +52,12 @@ def _counts(letters: np.ndarray) -> np.ndarray:
     return np.bincount((rows + letters % AXES).ravel(), minlength=len(letters) * AXES).reshape(-1, AXES).astype(np.int32)
 
 
+def _marks(counts: np.ndarray) -> np.ndarray:
+    """Two bits per letter, for one and for two or more occurrences, so that a comparison takes one step."""
+    bits = np.uint64(1) << np.arange(AXES, dtype=np.uint64)
+    return ((counts > 0) * bits).sum(1, np.uint64) | ((counts > 1) * bits).sum(1, np.uint64) << np.uint64(AXES)
+
+
 def _cut(counts: np.ndarray) -> tuple[int, int] | None:
     """(letter, most occurrences on the left side) that halves the words best; None if all are alike."""
     best, found = 0.0, None
@@ -100,6 +106,7 @@ def _reach(tree, counts: np.ndarray, more: int, less: int) -> Iterator[tuple[int
 def _candidates(stored: np.ndarray, asked: np.ndarray, more: int, less: int) -> tuple[np.ndarray, np.ndarray]:
     """(stored row, asking row) of all pairs whose letter counts allow one edit."""
     found = []
+    has, wants = _marks(stored), _marks(asked)
     todo = [(np.arange(len(stored)), np.arange(len(asked)), np.full(len(asked), more), np.full(len(asked), less))]
     while todo:
         here, rows, up, down = todo.pop()
@@ -112,8 +119,7 @@ def _candidates(stored: np.ndarray, asked: np.ndarray, more: int, less: int) ->
             continue
         for k in range(0, len(rows), 4096):
             for j in range(0, len(here), LEAF):
-                gap = stored[here[j:j + LEAF], None] - asked[None, rows[k:k + 4096]]
-                a, b = np.nonzero((np.maximum(gap, 0).sum(2) <= more) & (np.maximum(-gap, 0).sum(2) <= less))
+                a, b = np.nonzero(np.bitwise_count(has[here[j:j + LEAF], None] ^ wants[None, rows[k:k + 4096]]) <= more + less)
                 found.append((here[a + j], rows[b + k]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
 
