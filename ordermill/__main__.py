@@ -35,6 +35,8 @@ def main(argv: list[str] | None = None) -> int:
                       args.min_rows)
     for row in result:
         print(*row, sep="\t")
+    for file in inputs.unreadable.toLocalIterator():
+        print("no rows", file.file_path, file.reason, sep="\t")
     return 0
 
 

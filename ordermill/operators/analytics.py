@@ -97,6 +97,30 @@ def loss_lines_by_discount(master: DataFrame) -> DataFrame:
                     "TotalProfit"))
 
 
+def discount_band_margin(master: DataFrame) -> DataFrame:
+    """Per discount band and category: lines with both a price and a profit, and profit over price.
+
+    Bands: none up to 0, low up to 0.2, medium up to 0.5, high above; a line
+    without a discount is in no band.
+    """
+    discount, priced = F.col("discount"), F.col("price").isNotNull() & F.col("profit").isNotNull()
+    band = (F.when(discount.isNull() | F.isnan(discount), None).when(discount <= 0, "none")
+            .when(discount <= 0.2, "low").when(discount <= 0.5, "medium").otherwise("high"))
+    return (master.groupBy(band.alias("DiscountBand"), F.col("category").alias("Category"))
+            .agg(F.count_if(priced).alias("n_lines"),
+                 F.try_divide(F.sum(F.when(priced, F.col("profit"))).cast("double"),
+                              F.sum(F.when(priced, F.col("price")))).alias("margin")))
+
+
+DISCOUNT_BAND_MARGIN_SQL = "WITH " + MASTER_CTE + """
+SELECT CASE WHEN discount IS NULL OR isnan(discount) THEN NULL WHEN discount <= 0 THEN 'none'
+            WHEN discount <= 0.2 THEN 'low' WHEN discount <= 0.5 THEN 'medium' ELSE 'high' END AS DiscountBand,
+       category AS Category, count(*) FILTER (WHERE price IS NOT NULL AND profit IS NOT NULL) AS n_lines,
+       CAST(sum(profit) FILTER (WHERE price IS NOT NULL) AS DOUBLE)
+       / nullif(sum(price) FILTER (WHERE profit IS NOT NULL), 0) AS margin
+FROM master GROUP BY ALL"""
+
+
 def top_customers_per_year(master: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most profitable customer names of each year, ties at the boundary kept."""
     totals = (master.where(F.col("customer_name").isNotNull() & F.col("year").isNotNull())

@@ -447,6 +447,23 @@ def null_rows(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(f"`{column}`").isNull())
 
 
+def rows_missing_values(lines: DataFrame) -> DataFrame:
+    """Raw order lines without an order date, a ship date or a usable price, for follow-up.
+
+    A line comes once for each value it lacks, named in ``missing_column``. A date
+    is missing when it is null; a price also when it is no plain number.
+    """
+    lacks = {"order_date": F.col("order_date").isNull(), "ship_date": F.col("ship_date").isNull(),
+             "price": plain_price("price").isNull()}
+    missing = F.array_compact(F.array(*(F.when(gap, F.lit(name)) for name, gap in lacks.items())))
+    return lines.select(F.explode(missing).alias("missing_column"), *BUSINESS_COLUMNS)
+
+
+ROWS_MISSING_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS missing_column, {', '.join(BUSINESS_COLUMNS)} FROM order_lines WHERE {value} IS NULL"
+    for name, value in (("order_date", "order_date"), ("ship_date", "ship_date"), ("price", plain_price_sql("price"))))
+
+
 def is_empty(df: DataFrame) -> bool:
     """True when ``df`` has no rows; stops at the first row found."""
     return df.isEmpty()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.master import build_master
@@ -22,6 +24,21 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str, value: str) -> Data
                     .alias(key), "old_total", "new_total", change.alias("change"))
 
 
+def restatements(history: DataFrame, run_dates: list[dt.date], keys: tuple[str, ...], value: str) -> DataFrame:
+    """The rows of many snapshots with ``Change``, the difference to the run before, to the cent.
+
+    It is null where that run has no such row, or where either figure is null.
+    ``run_dates`` names all runs, also one whose snapshot has no rows.
+    """
+    before = history.sparkSession.createDataFrame(
+        list(zip(run_dates, [None, *run_dates], strict=False)), "run_date date, before date")
+    in_time = Window.partitionBy(*keys).orderBy("run_date")
+    cents = F.col(value).cast("decimal(38,2)")
+    last = F.when(F.lag("run_date").over(in_time) == F.col("before"), F.lag(cents).over(in_time))
+    return (history.join(F.broadcast(before), "run_date")
+            .select("run_date", *keys, value, (cents - last).cast("double").alias("Change")))
+
+
 def profit_by_customer_received_before(lines: DataFrame, customers: DataFrame,
                                        products: DataFrame, cutoff) -> DataFrame:
     """Profit per customer name as it stood when only lines received before ``cutoff`` had arrived."""

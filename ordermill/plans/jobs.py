@@ -8,14 +8,15 @@ collect or write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ordermill.operators import analytics as a
-from ordermill.operators import approx, entity, models, snapshots
+from ordermill.operators import approx, baskets, bridge, entity, history, models, snapshots
 from ordermill.operators import master as m
 from ordermill.operators import quality as q
 from ordermill.operators import reports as r
 from ordermill.plans import incremental, runs, sql_reports
-from ordermill.sinks.dated_csv import read_dated_csv, write_dated_csv
+from ordermill.sinks.dated_csv import read_dated_csv, read_snapshots, snapshot_dates, write_dated_csv
 from ordermill.sources import landing, scan
 from ordermill.sources.tables import read_inputs, read_table
 
@@ -379,3 +380,39 @@ def join_products(spark: SparkSession, folder: str) -> DataFrame:
 def sql_master_view(spark: SparkSession, folder: str) -> DataFrame:
     """Profit per order year written as Spark SQL over the master_table view."""
     return sql_reports.sql_report(spark, "profit_by_year", _master(spark, folder))
+
+
+def discount_band_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit over price per discount band and product category."""
+    return a.discount_band_margin(_master(spark, folder))
+
+
+def rows_missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines without an order date, a ship date or a usable price, once per missing value."""
+    return q.rows_missing_values(read_table(spark, folder, "order_lines"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in one order: orders with both, with each, and the lift over chance."""
+    return baskets.products_bought_together(read_table(spark, folder, "order_lines"))
+
+
+def profit_bridge_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order year: the steps from delivered to reported profit."""
+    return bridge.profit_bridge_by_year(*read_inputs(spark, folder))
+
+
+def customer_master_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every customer's details over the landed workbooks, with their validity."""
+    return history.customer_versions(history.delivered_customers(_landed(spark, folder)))
+
+
+def published_profit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every published profit per year and category under ``root``, with its change from run to run."""
+    report = "profit_by_year_category"
+    run_dates = snapshot_dates(spark, root, report)
+    if not run_dates:
+        raise runs.MissingInputError(f"no snapshots of {report} under {root}")
+    schema = StructType.fromDDL("year int, Category string, TotalProfit double")
+    history = read_snapshots(spark, root, report, run_dates, schema)
+    return snapshots.restatements(history, run_dates, ("year", "Category"), "TotalProfit")

@@ -23,11 +23,14 @@ _STATUS_COLUMNS = ("file_path", "status")
 
 
 def _decoded_schema(columns) -> str:
-    return ", ".join(f"{c} string" for c in _STATUS_COLUMNS + tuple(columns))
+    return ", ".join(["position int", *(f"{c} string" for c in _STATUS_COLUMNS + tuple(columns))])
 
 
 def _map_decoder(files: DataFrame, columns: tuple[str, ...], decode) -> DataFrame:
-    """Run ``decode(body) -> (status, records)`` over every file on the executors."""
+    """Run ``decode(body) -> (status, records)`` over every file on the executors.
+
+    ``position`` is a record's place in its file, from 0.
+    """
     width = len(columns)
 
     def run(batches):
@@ -47,8 +50,9 @@ def _map_decoder(files: DataFrame, columns: tuple[str, ...], decode) -> DataFram
                 out[1].append(status)
                 for i in range(width):
                     out[2 + i].append(None)
-                yield pa.RecordBatch.from_arrays([pa.array(col, pa.string()) for col in out],
-                                                 names=names)
+                places = pa.array([*range(len(records)), None], pa.int32())
+                yield pa.RecordBatch.from_arrays([places, *(pa.array(col, pa.string()) for col in out)],
+                                                 names=["position", *names])
 
     # No shuffle of the bodies: the listing's own partitions (binaryFile packs
     # files by size, a stored listing by row group) already spread the files.

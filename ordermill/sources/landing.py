@@ -8,6 +8,9 @@ on both.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +19,21 @@ SOURCES = ("orders", "customers", "products")
 
 def landed_files_from_folder(spark: SparkSession, folder: str, source: str,
                              file_format: str, glob: str = "*") -> DataFrame:
-    """List a landing folder with the binaryFile source as a landed-files table."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(folder))
-    return files.select(
-        F.col("path").alias("file_path"), F.lit(source).alias("source"),
-        F.lit(file_format).alias("file_format"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("length").alias("n_bytes"), F.col("content").alias("body"))
+    """List a landing folder as a landed-files table, subfolders and zero-byte files included.
+
+    Spark's binaryFile source reads no rows from files without content, but its
+    listing names them, so they are added from there, without a landing time.
+    Like every Spark reader it passes over names that start with a dot or underscore.
+    """
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true").load(folder))
+    files = listed.select(F.col("path").alias("file_path"), F.col("length").alias("n_bytes"),
+                          F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"), F.col("content").alias("body"))
+    names = [(re.sub("^file:/+", "file:/", unquote(name)),) for name in listed.inputFiles()]
+    empty = (spark.createDataFrame(names, "file_path string").join(files.select("file_path"), "file_path", "left_anti")
+             .select("file_path", F.lit(0).cast("bigint").alias("n_bytes"), F.lit(b"").alias("body")))
+    return files.unionByName(empty, allowMissingColumns=True).select(
+        "file_path", F.lit(source).alias("source"), F.lit(file_format).alias("file_format"), "landed_at", "n_bytes", "body")
 
 
 def of_source(files: DataFrame, source: str) -> DataFrame:
@@ -67,6 +77,11 @@ def dedupe_resent_files(files: DataFrame) -> DataFrame:
             .select("file_path", "source", "landed_at", "original_path"))
 
 
+def without_resent(files: DataFrame) -> DataFrame:
+    """The landed files but for those that repeat an earlier file of their source."""
+    return files.join(dedupe_resent_files(files).select("file_path"), "file_path", "left_anti")
+
+
 DEDUPE_RESENT_FILES_SQL = """WITH k AS (
   SELECT file_path, source, landed_at, sha256(body) AS digest, n_bytes FROM landed_files
 ), o AS (

@@ -55,6 +55,17 @@ class Decoded:
             wf.file_statuses(self.customers), wf.file_statuses(self.products)])
 
 
+def file_account(files: DataFrame, decoded: Decoded) -> DataFrame:
+    """Every file once: file_path, source, n_rows read from it, and for none the reason."""
+    read = [decoded.orders.select("file_path", F.when(F.col("status") == "ok", F.size("records")).otherwise(0)
+                                  .cast("bigint").alias("n_rows"), "status")]
+    for records in (decoded.customers, decoded.products):
+        read.append(records.groupBy("file_path").agg(F.count_if(F.col("status").isNull()).alias("n_rows"),
+                                                     F.max("status").alias("status")))
+    return (files.select("file_path", "source").join(reduce(DataFrame.unionByName, read), "file_path")
+            .select("file_path", "source", "n_rows", F.when(F.col("n_rows") == 0, F.col("status")).alias("reason")))
+
+
 def scan_orders(files: DataFrame) -> DataFrame:
     return oj.scan_order_files(of_source(files, "orders"))
 

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, rows_of
 from ordermill.operators import analytics as a
@@ -70,3 +71,21 @@ def test_top_customers_keep_ties(spark):
     assert [(g[1], g[2]) for g in got] == [(1, "n0"), (1, "n1"), (3, "n2")]
     got = sorted(rows_of(a.top_customers_per_year(df, k=4)))
     assert [g[1] for g in got] == [1, 1, 3, 4, 4, 4]
+
+
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_discount_band_margin(spark, which, request):
+    folder = request.getfixturevalue(which)
+    cols, expected = duck(folder, a.DISCOUNT_BAND_MARGIN_SQL)
+    df = jobs.discount_band_margin(spark, folder)
+    assert df.columns == cols and len(expected) > 4
+    _close(rows_of(df), expected, {3})
+
+
+def test_discount_bands(spark):
+    rows = [(d, "c", p, 1) for d, p in ((None, 2.0), (float("nan"), 2.0), (-0.1, 4.0), (0.0, 4.0), (0.2, 5.0), (0.2000001, 5.0),
+                                        (0.5, None), (0.51, 0.0), (0.9, 0.0))]
+    df = spark.createDataFrame(rows, "discount double, category string, price double, profit int").withColumn(
+        "profit", F.col("profit").cast("decimal(18,6)"))
+    assert {(r.DiscountBand, r.n_lines, r.margin) for r in a.discount_band_margin(df).collect()} == {
+        (None, 2, 0.5), ("none", 2, 0.25), ("low", 1, 0.2), ("medium", 1, 0.2), ("high", 2, None)}

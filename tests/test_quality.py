@@ -81,3 +81,15 @@ def test_profile_of_empty_table(spark, odd):
 def test_profile_counts_negative_zero_once(spark):
     df = spark.createDataFrame([(0.0,), (-0.0,), (None,), (1.5,)], "x double")
     assert rows_of(q.profile_table(df, "t")) == [("t", "x", 4, 1, 2, None, None)]
+
+
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_rows_missing_values(spark, which, request):
+    """They match the reference SQL, and number what the audit counts."""
+    folder = request.getfixturevalue(which)
+    df = jobs.rows_missing_values(spark, folder)
+    assert_same_rows(df, folder, q.ROWS_MISSING_VALUES_SQL)
+    counts = {r.missing_column: r["count"] for r in df.groupBy("missing_column").count().collect()}
+    audit = {r.column_name: r for r in jobs.audit_missing(spark, folder).collect()}
+    assert counts == {c: n for c, n in (("order_date", audit["order_date"].n_missing), ("ship_date", audit["ship_date"].n_missing),
+                                        ("price", audit["price"].n_missing + audit["price"].n_unparsable)) if n}
