@@ -416,3 +416,8 @@ def published_profit_history(spark: SparkSession, root: str) -> DataFrame:
     schema = StructType.fromDDL("year int, Category string, TotalProfit double")
     history = read_snapshots(spark, root, report, run_dates, schema)
     return snapshots.restatements(history, run_dates, ("year", "Category"), "TotalProfit")
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each customer that they have not ordered yet, learned from all orders."""
+    return baskets.product_recommendations(read_table(spark, folder, "order_lines"), read_table(spark, folder, "products"))
