@@ -1,15 +1,14 @@
 """Keep the yearly aggregate table (agg_table_year) current by merging batches of newly received order lines.
 
 The stored table holds exact unrounded profit sums and line counts per
-(year, Category, SubCategory, CustomerName). Merging a batch is a union of
-the stored rows with the batch's partial sums followed by one grouped sum,
-which adds to existing keys and inserts new ones (null keys included).
-
-Every merge writes a new immutable version folder; a batch counts as merged
-only once its entry, naming that version, is in the batch log. A rerun after
-a stop reads the log, resumes from the last logged version and skips logged
-batches, so nothing is added twice; versions without a log entry are simply
-never read.
+(year, Category, SubCategory, CustomerName), one folder per order year. Merging a
+batch adds it to the years it has lines of and writes those anew; the files of
+other years stay as they are.
+
+A batch counts as merged only once its entry is in the batch log. The entry names
+the folder that is current for every year, and the order files whose lines are
+in. A rerun after a stop resumes from the last entry, so nothing is added twice;
+folders that no entry names are never read.
 """
 
 from __future__ import annotations
@@ -48,8 +47,12 @@ def merge_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
                  F.sum("n_lines").cast("bigint").alias("n_lines")))
 
 
+ENTRY_SCHEMA = "seq int, batch_id string, years map<string, string>, files string"
+FILE_SCHEMA = "source_file string, received_at timestamp_ntz"
+
+
 class TotalsStore:
-    """Versioned totals under one folder, with a log of merged batches."""
+    """Versioned totals per order year under one folder, with a log of merged batches."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -61,30 +64,52 @@ class TotalsStore:
         """Logged batches in merge order; read from storage once per store object."""
         if self._entries is None:
             try:
-                self._entries = (self.spark.read.option("recursiveFileLookup", "true")
+                self._entries = (self.spark.read.schema(ENTRY_SCHEMA).option("recursiveFileLookup", "true")
                                  .parquet(self.log_path).orderBy("seq").collect())
-            except AnalysisException:
+            except AnalysisException as exc:
+                if exc.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._entries = []
         return self._entries
 
-    def current(self) -> DataFrame:
+    def _years(self) -> dict[str, str]:
+        """The current folder of every order year; at most one per year."""
         entries = self.merged()
-        if not entries:
-            return self.spark.createDataFrame([], STORE_SCHEMA)
-        return self.spark.read.parquet(entries[-1].version)
+        return entries[-1].years if entries else {}
 
-    def merge(self, batch_id: str, batch: DataFrame) -> bool:
-        """Merge one batch unless it is already logged; returns whether it was merged."""
-        entries = self.merged()
+    def _read(self, folders: list[str], schema: str) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def current(self) -> DataFrame:
+        return self._read(list(self._years().values()), STORE_SCHEMA)
+
+    def merged_files(self) -> DataFrame:
+        """(source_file, received_at) of every order file whose lines are in the totals."""
+        return self._read([e.files for e in self.merged() if e.files], FILE_SCHEMA)
+
+    def merge(self, batch_id: str, batch: DataFrame, files: DataFrame | None = None) -> bool:
+        """Merge one batch unless it is already logged; returns whether it was merged.
+
+        ``files`` names the order files it came from.
+        """
+        entries, years = self.merged(), self._years()
         if any(e.batch_id == batch_id for e in entries):
             log.info("batch %s already merged; skipped", batch_id)
             return False
-        version = f"{self.folder}/v-{len(entries):06d}-{uuid.uuid4().hex}"
-        merge_totals(self.current(), batch).write.mode("errorifexists").parquet(version)
-        row = Row(seq=len(entries), batch_id=batch_id, version=version)
-        self.spark.createDataFrame([row], "seq int, batch_id string, version string") \
-            .write.mode("errorifexists") \
-            .parquet(f"{self.log_path}/entry-{len(entries):06d}-{uuid.uuid4().hex}")
+        name = f"{len(entries):06d}-{uuid.uuid4().hex}"
+        order_year = F.coalesce(F.col("year").cast("string"), F.lit("none"))
+        touched = [r[0] for r in batch.select(order_year).distinct().collect()]
+        stored = self._read([years[y] for y in touched if y in years], STORE_SCHEMA)
+        (merge_totals(stored, batch).withColumn("order_year", order_year)
+         .write.mode("errorifexists").partitionBy("order_year").parquet(f"{self.folder}/v-{name}"))
+        if files is not None:
+            files.select("source_file", "received_at").write.parquet(f"{self.folder}/_files/{name}")
+        row = Row(seq=len(entries), batch_id=batch_id,
+                  years=years | {y: f"{self.folder}/v-{name}/order_year={y}" for y in touched},
+                  files=f"{self.folder}/_files/{name}" if files is not None else None)
+        self.spark.createDataFrame([row], ENTRY_SCHEMA).write.mode("errorifexists").parquet(f"{self.log_path}/entry-{name}")
         self._entries = entries + [row]
         return True
 
@@ -102,28 +127,27 @@ def merge_by_received_month(lines: DataFrame, customers: DataFrame, products: Da
                             store: TotalsStore) -> DataFrame:
     """Merge order lines month by month of arrival, in time order, into ``store``.
 
-    A merged batch is logged under the latest receive time in it, and a run reads
-    only lines received later than the last one logged, so lines that arrive later
-    in a month already merged are added by the next run. Every month's batch totals
-    come from one pass over the new lines; the months are then upserted one at a
-    time, oldest first, each logged before the next starts.
+    A run merges the lines of those order files that no earlier run has merged, so
+    files that arrive later in a month already merged are added by the next run,
+    whatever their time. Every month's batch totals come from one pass over the new
+    lines; the months are then upserted one at a time, oldest first, each logged
+    before the next starts.
     """
-    done = max((e.batch_id for e in store.merged()), default=None)
-    if done is not None:
-        lines = lines.where(F.col("received_at") > F.lit(done).cast(lines.schema["received_at"].dataType))
+    origin = ["source_file", "received_at"]
+    lines = lines.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+    if store.merged():
+        lines = lines.join(store.merged_files(), origin, "left_anti")
     keyed = lines.withColumn("received_month", _month_key())
-    master = build_master(keyed, customers, products, carry=("received_month",))
-    monthly = (master.groupBy("received_month", "year", F.col("category").alias("Category"),
-                              F.col("sub_category").alias("SubCategory"),
-                              F.col("customer_name").alias("CustomerName"))
-               .agg(F.sum("profit").cast("decimal(38,6)").alias("profit_sum"),
-                    F.count(F.lit(1)).alias("n_lines")))
-    months = (keyed.where(F.col("received_month").isNotNull()).groupBy("received_month")
-              .agg(F.max("received_at").cast("timestamp_ntz").cast("string").alias("until"))
-              .orderBy("received_month").collect())
+    files = checkpointed(keyed.select("received_month", *origin).distinct())
+    months = [r.received_month for r in files.select("received_month").distinct().orderBy("received_month").collect()]
     if months:
-        monthly = checkpointed(monthly)
-        for m in months:
-            store.merge(m.until, monthly.where(F.col("received_month") == m.received_month).drop("received_month"))
+        master = build_master(keyed, customers, products, carry=("received_month",))
+        monthly = checkpointed(master.groupBy("received_month", "year", F.col("category").alias("Category"),
+                                              F.col("sub_category").alias("SubCategory"),
+                                              F.col("customer_name").alias("CustomerName"))
+                               .agg(F.sum("profit").cast("decimal(38,6)").alias("profit_sum"),
+                                    F.count(F.lit(1)).alias("n_lines")))
+        for month in months:
+            of_month = F.col("received_month") == month
+            store.merge(f"{month} #{len(store.merged())}", monthly.where(of_month).drop("received_month"), files.where(of_month))
     return store.report()
-
