@@ -17,6 +17,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 # Words kept per worker (about 200 MB); beyond that the memory of words starts anew.
 WORDS = 1_000_000
+# How the vocabulary of a byte-level BPE writes a space.
+_SPACE = "Ġ"
 _BOUNDARY = re.compile(r"(?<=\S)(?= )")
 _AFTER_SPACE = re.compile(r" (?<=\s )")
 
@@ -35,11 +37,29 @@ class TextEncoder:
         self.by_word = (isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
                         and self.tokenizer.normalizer is None and not self.tokenizer.pre_tokenizer.add_prefix_space)
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("i", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, each after a space.
+
+        Words without a space and without white space at the end are encoded as one
+        text; tokens that begin with a space then tell where each word starts.
+        """
+        odd = [word for word in words if " " in word or not word[-1:].strip()]
+        self.words.update(zip(odd, self._encode([" " + word for word in odd]), strict=True))
+        plain = list(set(words).difference(odd)) if odd else words
+        if plain:
+            (joined,) = self._encode([" " + " ".join(plain)])
+            starts = np.flatnonzero(self.after_space[np.frombuffer(joined, np.int32)]) * 4
+            ends = [*starts[1:].tolist(), len(joined)]
+            self.words.update(zip(plain, map(joined.__getitem__, map(slice, starts.tolist(), ends)), strict=True))
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; a null text counts as empty."""
         texts = [t or "" for t in texts]
@@ -58,8 +78,7 @@ class TextEncoder:
             if len(self.words) > WORDS:
                 self.words.clear()
             known = self.words
-            new = list({word for _, rest in parts for word in rest if word not in known})
-            known.update(zip(new, self._encode([" " + word for word in new]), strict=True))
+            self._learn(list(set().union(*(rest for _, rest in parts)).difference(known)))
             heads = self._encode([head for head, _ in parts])
             out.extend(np.frombuffer(b"".join([start, *map(known.__getitem__, rest)]), np.int32)
                        for start, (_, rest) in zip(heads, parts, strict=True))

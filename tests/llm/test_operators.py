@@ -22,6 +22,7 @@ from ordermill.llm import (
     packing,
     passages,
     perplexity,
+    tokenizer,
     tokens,
     vectors,
 )
@@ -214,6 +215,18 @@ def test_encoder_equals_the_library():
         library.encode(t or "", add_special_tokens=False).ids for t in found]
 
 
+def test_encoder_equals_the_library_on_any_characters(monkeypatch):
+    """Also while the memory of words starts anew again and again."""
+    monkeypatch.setattr(tokenizer, "WORDS", 500)
+    rng = random.Random(12)
+    parts = ["a", "Zeit", "é", "ÿ", "×", "ł", "я", "中", "ª", "1", "²", "'", "'s", "'re", "’", ".", ",", "_", "`", "~", "{", "-", "\"",
+             " ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u2028", "🙂", "e\u0301", "<|endoftext|>", "<|", "|>", "\x00"]
+    found = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(20_000)]
+    library = Tokenizer.from_file(default_tokenizer())
+    expected = [e.ids for e in library.encode_batch(found, add_special_tokens=False)]
+    assert [x.tolist() for x in TextEncoder(default_tokenizer()).encode(found)] == expected
+
+
 def test_token_store_round_trip(spark, docs, texts, tmp_path):
     path = str(tmp_path / "ids")
     tokens.write_tokens(docs.repartition(5), path, default_tokenizer(), 2)
