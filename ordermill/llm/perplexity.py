@@ -24,8 +24,8 @@ START, END = U64(1), U64(2)
 _PAIR = U64(0x9FB21C651E98DF25)
 # Word pairs a task holds before it sends them on.
 HELD = 1_000_000
-# Buckets of word pairs per bucket of words. A task merges one at a time, so more of them take less memory.
-PAIR_BUCKETS = 3
+# Buckets per shuffle partition. A task merges one bucket at a time, so more of them take less memory.
+BUCKETS = 2
 # Per word: occurrences; followers in all, and types of followers seen once, twice, more often; types of predecessors.
 WORD_COLUMNS = 6
 
@@ -79,7 +79,6 @@ class BigramModel:
     """Where the arrays lie, and the few numbers that hold for the whole corpus."""
 
     buckets: int
-    pair_buckets: int
     frequent: np.ndarray
     tokens: int
     types: int
@@ -116,8 +115,7 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel | None:
     """
     spark = docs.sparkSession
     folder = scratch_folder(spark, "bigrams")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pair_buckets = PAIR_BUCKETS * buckets
+    buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(text_col).alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +151,7 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel | None:
     tokens, types = sum(p.n for p in parts), sum(p.types for p in parts)
     top = np.concatenate([np.frombuffer(p.top, U64) for p in parts])
     top_n = np.concatenate([np.frombuffer(p.top_n, np.int64) for p in parts])
-    frequent = np.append(top[top_n * 4 * pair_buckets > tokens], START)
+    frequent = np.append(top[top_n * 4 * buckets > tokens], START)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def send() -> pa.RecordBatch:
@@ -162,7 +160,7 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel | None:
             before, token = before[order], token[order]
             new = np.flatnonzero(np.concatenate(([True], (before[1:] != before[:-1]) | (token[1:] != token[:-1]))))
             n = np.diff(np.append(new, len(before))).astype(np.int32)
-            return _rows(_pair_bucket(before[new], token[new], frequent, pair_buckets), before[new], token[new], n)
+            return _rows(_pair_bucket(before[new], token[new], frequent, buckets), before[new], token[new], n)
 
         first, second, held = [], [], 0
         for batch in batches:
@@ -196,7 +194,8 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel | None:
         stats[:len(context), 1:5] = follow
         stats[len(context):, 5] = types_before
         keys, stats = _sum_by(keys, stats)
-        out = _rows(_bucket(mix(keys), buckets), keys, stats)
+        # A bucket holds far fewer than 2^32 pairs: those of frequent first words are spread.
+        out = _rows(_bucket(mix(keys), buckets), keys, stats.astype(np.uint32))
         out = pa.Table.from_batches([out])
         blank = [None] * (len(out) - 1)
         return (out.append_column("file", pa.array([name, *blank], pa.string()))
@@ -212,7 +211,7 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel | None:
         keys, stats = [], []
         for kind, key, value in zip(*(table.column(c).to_pylist() for c in ("kind", "c0", "c1")), strict=True):
             keys.append(np.frombuffer(key, U64))
-            value = np.frombuffer(value, np.int64)
+            value = np.frombuffer(value, np.uint32 if kind else np.int64)
             if kind == 0:
                 value = np.pad(value[:, None], ((0, 0), (0, WORD_COLUMNS - 1)))
             stats.append(value.reshape(-1, WORD_COLUMNS))
@@ -233,7 +232,7 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel | None:
     seen = np.sum([w.seen for w in stored], axis=0)
     lower = _discounts(seen)
     rest = (lower[1] * seen[0] + lower[2] * seen[1] + lower[3] * sum(w.more for w in stored)) / pair_types
-    return BigramModel(buckets, pair_buckets, frequent, tokens, types, pair_types, _discounts(np.sum([p.seen for p in listed], axis=0)),
+    return BigramModel(buckets, frequent, tokens, types, pair_types, _discounts(np.sum([p.seen for p in listed], axis=0)),
                        lower, float(rest), {p.source: p.file for p in listed}, {w.source: w.file for w in stored})
 
 
@@ -266,7 +265,7 @@ def _log_probabilities(before: np.ndarray, token: np.ndarray, model: BigramModel
     stats = _find(words, _bucket(mix(words), model.buckets), model.word_files, WORD_COLUMNS, np.int64)
     context, own = stats[inverse[:len(before)]], stats[inverse[len(before):]]
     pairs, at, inverse = np.unique(mix(before * _PAIR + token), return_index=True, return_inverse=True)
-    count = _find(pairs, _pair_bucket(before[at], token[at], model.frequent, model.pair_buckets),
+    count = _find(pairs, _pair_bucket(before[at], token[at], model.frequent, model.buckets),
                   model.pair_files, 1, np.uint32)[inverse, 0]
     types = own[:, 5]
     low = (np.maximum(types - model.word_discounts[np.minimum(types, 3)], 0) / model.pair_types
