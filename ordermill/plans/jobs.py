@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill.operators import analytics as a
-from ordermill.operators import approx, baskets, bridge, entity, history, models, snapshots
+from ordermill.operators import approx, baskets, bridge, entity, history, lifecycle, models, snapshots
 from ordermill.operators import master as m
 from ordermill.operators import quality as q
 from ordermill.operators import reports as r
@@ -421,3 +421,28 @@ def published_profit_history(spark: SparkSession, root: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten products for each customer that they have not ordered yet, learned from all orders."""
     return baskets.product_recommendations(read_table(spark, folder, "order_lines"), read_table(spark, folder, "products"))
+
+
+def returns_with_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Every returned line with the customer's latest earlier purchase of the product, if any."""
+    return lifecycle.returns_with_purchase(read_table(spark, folder, "order_lines"))
+
+
+def customer_cohort_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quarter of new customers and quarters since: those still ordering and the profit so far."""
+    return lifecycle.customer_cohort_value(read_table(spark, folder, "order_lines"))
+
+
+def delivery_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of arrival and column: unusable values and whether they are clearly more than usual."""
+    return runs.watch_deliveries(read_table(spark, folder, "order_lines"))
+
+
+def publish_reports_counted_once(spark: SparkSession, folder: str, root: str, run_date) -> DataFrame:
+    """Publish mode with every line, customer and product counted once."""
+    return runs.publish_reports_counted_once(runs.tables_inputs(spark, folder), root, run_date)
+
+
+def shareable_master_extract(spark: SparkSession, folder: str, secret: str, root: str, run_date) -> DataFrame:
+    """The master table without identifying details, also written as a dated CSV snapshot."""
+    return runs.publish_shareable_extract(runs.tables_inputs(spark, folder), secret, root, run_date)
