@@ -2,10 +2,10 @@
 
 Two lines lie within one edit (a word changed, added or left out) exactly when
 they become equal after at most one word is deleted from each. Every line emits
-hashed keys of itself and of all its one-word deletions, equal keys join, and
-the edit distance is then verified on the words. Before that, lines are
-screened: two such lines also agree on their first or last half, so a line
-that shares neither half with another has no neighbour. Everything here is
+hashed keys of itself and of all its one-word deletions, equal keys join on
+all words that are left, and the edit distance is then verified. Before that,
+lines are screened: two such lines also agree on their first or last half, so a
+line that shares neither half with another has no neighbour. Everything here is
 DataFrame functions.
 """
 
@@ -57,6 +57,20 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
     return keys.select("digest", "n", "at", "gone", F.xxhash64("key", F.col("n") - (F.col("gone") > 0).cast("int")).alias("key"))
 
 
+def _exact_keys(keys: DataFrame, lines: DataFrame) -> DataFrame:
+    """The keys that different lines share, made anew from all words left, in their order.
+
+    The first keys tell no order of phrases, so lines with swapped phrases share
+    them; such a line must not stand in for the true neighbours behind it.
+    """
+    shared = (keys.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+              .where("low != high").select("key"))
+    hits = keys.join(shared, "key", "left_semi").drop("key").join(lines.select("digest", "n", "words"), ["digest", "n"])
+    rest = F.when(F.col("gone") == 0, F.col("words")).otherwise(
+        F.concat(F.slice("words", F.lit(1), F.col("gone") - 1), F.slice("words", F.col("gone") + 1, F.col("n"))))
+    return hits.select("digest", "n", "at", "gone", F.xxhash64(rest).alias("key"))
+
+
 def _within_one_edit(a: str, b: str) -> Column:
     """Whether two word arrays are equal after at most one change, insertion or deletion."""
     differ = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True).cast("int")
@@ -89,7 +103,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     few = candidates.count() <= BROADCAST_ROWS
     known = (lines.join(F.broadcast(candidates) if few else candidates, digest, "left_semi")
              .groupBy(*digest).agg(F.min("at").alias("at"), F.any_value("words").alias("words")).transform(checkpointed))
-    keys = _neighbourhood(known)
+    keys = _exact_keys(_neighbourhood(known), known).transform(checkpointed)
     # The same deletion, or a line that is itself the key, leaves one edit; two deletions may leave two.
     same = keys.groupBy("key", "gone").agg(F.min("at").alias("first"))
     nearest = same.groupBy("key").agg(F.min("first").alias("any"), F.min(F.when(F.col("gone") == 0, F.col("first"))).alias("itself"))
