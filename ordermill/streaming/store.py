@@ -17,6 +17,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
+# What Spark reports for a folder that doesn't exist or holds no finished write.
+NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def _raise_unless_missing(error: AnalysisException) -> None:
+    """Only a missing entry means that nothing is stored yet; anything else must not restart the totals."""
+    if error.getCondition() not in NOTHING_STORED:
+        raise error
+
+
 class KeyedSnapshotSink:
     def __init__(self, folder: str, keys: tuple[str, ...]):
         self.folder = folder.rstrip("/")
@@ -31,8 +41,8 @@ class KeyedSnapshotSink:
         """The log entry of one batch, or None (also when a write of it never completed)."""
         try:
             return spark.read.parquet(f"{self.log_path}/batch-{batch_id:012d}-*").first()
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            return _raise_unless_missing(error)
 
     def _latest_before(self, spark: SparkSession, batch_id: int):
         """The newest entry below ``batch_id``; batch ids are consecutive, so this is
@@ -46,8 +56,8 @@ class KeyedSnapshotSink:
     def _latest(self, spark: SparkSession):
         try:
             log = spark.read.option("recursiveFileLookup", "true").parquet(self.log_path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            return _raise_unless_missing(error)
         return log.orderBy(log.batch_id.desc()).first()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
