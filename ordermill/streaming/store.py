@@ -27,6 +27,15 @@ def _raise_unless_missing(error: AnalysisException) -> None:
         raise error
 
 
+def stored_entries(spark: SparkSession, log_path: str) -> list[Row]:
+    """Every entry of a log folder; none when nothing is stored yet."""
+    try:
+        return spark.read.option("recursiveFileLookup", "true").parquet(log_path).collect()
+    except AnalysisException as error:
+        _raise_unless_missing(error)
+        return []
+
+
 class KeyedSnapshotSink:
     def __init__(self, folder: str, keys: tuple[str, ...]):
         self.folder = folder.rstrip("/")

@@ -38,6 +38,18 @@ def test_lines_wait_for_master_data_across_restarts(spark, odd, tmp_path):
     assert deliver(6).count() == last.count()
 
 
+def test_a_batch_that_comes_again_adds_nothing(spark, odd, tmp_path):
+    """And rows of earlier batches are joined once with what arrives later."""
+    inputs = dict(zip(("lines", "customers", "products"), read_inputs(spark, odd)))
+    sink = sm.MasterTableSink(str(tmp_path / "out"))
+    for number, name in enumerate(inputs):
+        columns = [(F.struct("*") if n == name else F.lit(None).cast(df.select(F.struct("*")).schema[0].dataType)).alias(n)
+                   for n, df in inputs.items()]
+        for _ in range(2):
+            sink(inputs[name].select(*columns), number)
+    assert _sorted(sm.read_master_table(spark, str(tmp_path / "out"))) == _sorted(build_master(*inputs.values()))
+
+
 def test_a_hot_customer_is_spread_over_tasks(spark, odd):
     lines, customers, products = read_inputs(spark, odd)
     key = customers.where("customer_id is not null").first().customer_id
