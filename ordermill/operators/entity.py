@@ -44,6 +44,27 @@ def contact_edges(customers: DataFrame) -> DataFrame:
             .where(F.col("token").isNotNull()).distinct())
 
 
+def next_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round of ``connected_keys``: every key's label after it, and whether that changed.
+
+    Labels and links grow with the customers, so they are shuffled and never
+    broadcast, which would send them through the driver in every round.
+    """
+    token_label = (edges.join(labels.hint("merge"), "customer_id")
+                   .groupBy("token").agg(F.min("label").alias("tl")))
+    proposed = (edges.join(token_label.hint("merge"), "token")
+                .groupBy("customer_id").agg(F.min("tl").alias("pl")))
+    spread = labels.join(proposed.hint("merge"), "customer_id", "left").select(
+        "customer_id", F.col("label").alias("old"),
+        F.least("label", F.coalesce("pl", "label")).alias("label"))
+    hop = spread.select(F.col("customer_id").alias("via"), F.col("label").alias("via_label"))
+    return (spread.join(hop.hint("merge"), spread["label"] == hop["via"], "left")
+            .select("customer_id",
+                    F.least("label", F.coalesce("via_label", "label")).alias("label"), "old")
+            .withColumn("changed", F.col("label") < F.col("old"))
+            .drop("old"))
+
+
 def connected_keys(edges: DataFrame, keys: DataFrame) -> DataFrame:
     """Smallest key of each component for every key, by min-label propagation.
 
@@ -55,19 +76,7 @@ def connected_keys(edges: DataFrame, keys: DataFrame) -> DataFrame:
     """
     labels = keys.select("customer_id", F.col("customer_id").alias("label"))
     for round_no in itertools.count():
-        token_label = (edges.join(labels, "customer_id")
-                       .groupBy("token").agg(F.min("label").alias("tl")))
-        proposed = (edges.join(token_label, "token")
-                    .groupBy("customer_id").agg(F.min("tl").alias("pl")))
-        spread = labels.join(proposed, "customer_id", "left").select(
-            "customer_id", F.col("label").alias("old"),
-            F.least("label", F.coalesce("pl", "label")).alias("label"))
-        hop = spread.select(F.col("customer_id").alias("via"), F.col("label").alias("via_label"))
-        new = (spread.join(hop, spread["label"] == hop["via"], "left")
-               .select("customer_id",
-                       F.least("label", F.coalesce("via_label", "label")).alias("label"), "old")
-               .withColumn("changed", F.col("label") < F.col("old"))
-               .drop("old"))
+        new = next_labels(edges, labels)
         new = checkpointed(new)
         changed = new.where("changed").count()
         labels = new.select("customer_id", "label")
@@ -81,7 +90,7 @@ def customer_entity_resolution(customers: DataFrame) -> DataFrame:
     keys = customers.select("customer_id").distinct()
     labels = connected_keys(contact_edges(customers), keys)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
-    return (labels.join(sizes, "label")
+    return (labels.join(sizes.hint("merge"), "label")
             .select("customer_id", F.col("label").alias("entity_id"), "entity_size"))
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from conftest import duck, rows_of
 from ordermill.operators import approx
 from ordermill.operators import entity
@@ -168,3 +170,12 @@ def test_snapshot_diff_job(spark, odd):
     for name, old_t, new_t, change in got:
         if name in new:
             assert new_t == new[name]
+
+
+def test_entity_rounds_send_no_table_through_the_driver(spark, odd, capsys):
+    """Small files would be broadcast otherwise, and the links of many customers are small files."""
+    customers = read_table(spark, odd, "customers")
+    labels = customers.select("customer_id", F.col("customer_id").alias("label")).distinct()
+    entity.next_labels(entity.contact_edges(customers), labels).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
