@@ -3,8 +3,8 @@
 The master table is the fact table (order lines) inner-joined to both
 dimensions on exact keys. Dimensions are deliberately not deduplicated: a key
 listed twice multiplies its lines, which is what the reports have always
-shown. Join strategy is left to Catalyst; small dimensions are broadcast by
-Spark's own size check and adaptive execution splits a skewed customer key.
+shown. Small dimensions are broadcast by Spark's own size check; for large ones
+the lines of a customer or product are dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import day_first_date, plain_price, profit_decimal
 from ordermill.functions.sql_text import day_first_date_sql, plain_price_sql, profit_sql
+from ordermill.operators.skew import split_hot_join, spread_join
 
 TYPED_ORDER_COLUMNS = (
     "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
@@ -26,6 +27,9 @@ CUSTOMER_COLUMNS = (
 PRODUCT_COLUMNS = ("category", "sub_category", "product_name", "product_state", "unit_price")
 MASTER_COLUMNS = TYPED_ORDER_COLUMNS + CUSTOMER_COLUMNS + PRODUCT_COLUMNS + ("year",)
 
+# From this many rows on, a dimension is taken as too large to broadcast.
+LARGE_DIMENSION = 200_000
+
 
 def normalize_orders(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type raw order lines: both dates, the price and the profit; one row per input row.
@@ -65,10 +69,11 @@ def product_dimension(products: DataFrame) -> DataFrame:
 
 
 def _join(df: DataFrame, dim: DataFrame, key: str, hot_key_share: float | None) -> DataFrame:
-    if hot_key_share is None:
-        return df.join(dim, key, "inner")
-    from ordermill.operators.skew import split_hot_join
-    return split_hot_join(df, dim, key, hot_key_share)
+    if hot_key_share is not None:
+        return split_hot_join(df, dim, key, hot_key_share)
+    if not dim.isStreaming and dim.limit(LARGE_DIMENSION).count() == LARGE_DIMENSION:
+        return spread_join(df, dim, key, by=("row_id",))
+    return df.join(dim, key, "inner")
 
 
 def join_customers(typed_lines: DataFrame, customers: DataFrame,
@@ -87,8 +92,8 @@ def build_master(lines: DataFrame, customers: DataFrame, products: DataFrame,
                  hot_key_share: float | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """The master table: typed lines joined to customers and products, plus the order year.
 
-    By default Catalyst picks the join strategy (broadcast for small
-    dimensions, adaptive skew splitting otherwise). ``hot_key_share`` instead
+    By default small dimensions are left to Spark, which broadcasts them, and the
+    lines of each key of a large one are spread over tasks. ``hot_key_share`` instead
     joins keys holding at least that share of the lines through a broadcast
     of only their dimension rows, for dimensions too large to broadcast whole.
     ``carry`` keeps further order-line columns after the master columns.

@@ -6,7 +6,8 @@ join sends all of that key's rows to one task. ``split_hot_join`` finds the
 keys whose share of fact rows reaches ``min_share`` (there are at most
 1 / min_share of them), joins their fact rows to a broadcast of just their
 dimension rows, and joins all other keys normally. Results equal the plain
-inner join, repeats included.
+inner join, repeats included. ``spread_join`` needs no search for such keys: it
+deals the rows of every key over a few tasks.
 """
 
 from __future__ import annotations
@@ -46,3 +47,21 @@ def split_hot_join(fact: DataFrame, dim: DataFrame, key: str, min_share: float =
     hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), key, "inner")
     cold_part = fact.where(~is_hot).join(dim.where(~is_hot), key, "inner")
     return hot_part.unionByName(cold_part)
+
+
+# Over how many tasks ``spread_join`` deals the fact rows of one key.
+SPREAD = 4
+
+
+def spread_join(fact: DataFrame, dim: DataFrame, key: str, by: tuple[str, ...], spread: int = SPREAD) -> DataFrame:
+    """Inner equi-join on ``key`` for a dimension that is large, but much smaller than ``fact``.
+
+    Tasks hold their dimension rows in memory and let the fact rows pass unsorted,
+    so memory doesn't grow with the lines of a key. Every dimension row goes to
+    ``spread`` places, each fact row to one of them, which its columns ``by`` decide:
+    they should differ among the rows of a key.
+    """
+    places = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_place")
+    place = F.pmod(F.xxhash64(*by), F.lit(spread)).cast("int")
+    return (fact.withColumn("_place", place)
+            .join(dim.select("*", places).hint("shuffle_hash"), [key, "_place"], "inner").drop("_place"))

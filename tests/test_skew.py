@@ -1,7 +1,9 @@
-"""The hot-key split join equals the plain inner join."""
+"""The joins made for hot keys equal the plain inner join."""
 
 from conftest import rows_of
-from ordermill.operators import skew
+from pyspark.sql import functions as F
+
+from ordermill.operators import master, skew
 from ordermill.operators.master import build_master
 from ordermill.sources.tables import read_inputs
 
@@ -27,3 +29,28 @@ def test_hot_keys_bounded(spark):
     joined = skew.split_hot_join(fact, dim, "k", 0.25)
     assert _sorted(joined) == _sorted(fact.join(dim, "k"))
     assert joined.count() == 12 * 2 + 6 + 1
+
+
+def test_master_with_large_dimensions_equals_plain(spark, odd, monkeypatch):
+    inputs = read_inputs(spark, odd)
+    plain = _sorted(build_master(*inputs))
+    monkeypatch.setattr(master, "LARGE_DIMENSION", 1)
+    spread = build_master(*inputs)
+    assert spread.columns == list(master.MASTER_COLUMNS)
+    assert _sorted(spread) == plain
+
+
+def test_lines_of_one_customer_are_spread_over_tasks(spark, odd, monkeypatch):
+    monkeypatch.setattr(master, "LARGE_DIMENSION", 1)
+    lines, customers, _ = read_inputs(spark, odd)
+    key = customers.first().customer_id
+    # Made up for the test: every line is of one customer, who is listed once.
+    joined = master.join_customers(lines.withColumn("customer_id", F.lit(key)),
+                                   customers.where(F.col("customer_id") == key).limit(1))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(tasks) == lines.count()
+    assert max(tasks) < 0.8 * sum(tasks)
