@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from ordermill.operators import reports as r
 from ordermill.plans import jobs, runs
+from ordermill.sinks import dated_csv
 from ordermill.sinks.dated_csv import dated_path, read_dated_csv, write_dated_csv
 from ordermill.sources.tables import read_table
 
@@ -94,6 +95,16 @@ def test_sink_round_trip_awkward_text(spark, tmp_path):
     assert sorted(rows_of(back), key=key) == sorted(rows, key=key)
 
 
+def test_snapshot_files_are_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dated_csv, "ROWS_PER_FILE", 400)
+    rows = spark.range(1000).coalesce(1)
+    path, n_rows = dated_csv.write_dated_csv_counted(rows, str(tmp_path), "numbers", DAY)
+    assert n_rows == 1000
+    assert len(spark.read.text(path).inputFiles()) == 3
+    found = dated_csv.read_dated_csv(spark, path, rows.schema)
+    assert sorted(r.id for r in found.collect()) == list(range(1000))
+
+
 def test_sink_money_has_two_decimals(spark, tmp_path):
     df = spark.createDataFrame([(2017, 12.3), (2018, None)], "year int, TotalProfit double")
     path = write_dated_csv(df, str(tmp_path), "profit_by_year", DAY)
