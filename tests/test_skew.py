@@ -31,8 +31,24 @@ def test_hot_keys_bounded(spark):
     assert joined.count() == 12 * 2 + 6 + 1
 
 
-def test_master_with_large_dimensions_equals_plain(spark, odd, monkeypatch):
-    inputs = read_inputs(spark, odd)
+def _made_up_inputs(spark):
+    """Inputs made up for the test: nine in ten lines are of customer a, who is listed twice."""
+    customer = F.when(F.col("id") % 10 > 0, "a").when(F.col("id") % 20 > 0, "b")
+    lines = spark.range(2000).select(
+        F.col("id").alias("row_id"), F.lit("o").alias("order_id"), F.lit("3/2/2018").alias("order_date"),
+        F.lit("5/2/2018").alias("ship_date"), F.lit("post").alias("ship_mode"), customer.alias("customer_id"),
+        F.when(F.col("id") % 3 > 0, "p").otherwise("q").alias("product_id"), F.lit(1).alias("quantity"),
+        F.lit("2.5").alias("price"), F.lit(0.0).alias("discount"), F.lit(1.5).alias("profit"))
+    details = "customer_name email phone address segment country city state postal_code region".split()
+    customers = spark.createDataFrame([(k, *[f"{k}{n}"] * 10) for n, k in enumerate("aabc")], ["customer_id", *details])
+    products = spark.createDataFrame([(k, k, k, k, k, 2.5) for k in "pr"],
+                                     "product_id string, category string, sub_category string, product_name string, "
+                                     "state string, unit_price double")
+    return lines, customers, products
+
+
+def test_master_with_large_dimensions_equals_plain(spark, monkeypatch):
+    inputs = _made_up_inputs(spark)
     plain = _sorted(build_master(*inputs))
     monkeypatch.setattr(master, "LARGE_DIMENSION", 1)
     spread = build_master(*inputs)
@@ -40,17 +56,14 @@ def test_master_with_large_dimensions_equals_plain(spark, odd, monkeypatch):
     assert _sorted(spread) == plain
 
 
-def test_lines_of_one_customer_are_spread_over_tasks(spark, odd, monkeypatch):
+def test_lines_of_one_customer_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(master, "LARGE_DIMENSION", 1)
-    lines, customers, _ = read_inputs(spark, odd)
-    key = customers.first().customer_id
-    # Made up for the test: every line is of one customer, who is listed once.
-    joined = master.join_customers(lines.withColumn("customer_id", F.lit(key)),
-                                   customers.where(F.col("customer_id") == key).limit(1))
+    lines, customers, _ = _made_up_inputs(spark)
+    joined = master.join_customers(lines, customers).where(F.col("customer_id") == "a")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert sum(tasks) == lines.count()
+    assert sum(tasks) == 2 * 1800
     assert max(tasks) < 0.8 * sum(tasks)
