@@ -8,16 +8,19 @@ are therefore cut by other means, and pivots work inside them:
    may lie in the next ring is copied there. Within a ring the hash range is cut
    into cells. A link allows a bounded number of differing shingles, so two
    linked documents agree on at least one whole cell among the first few
-   non-empty ones. Documents that agree on a cell form a region.
-2. *Pivots.* The member of a region with the smallest share of own shingles, those
-   that no other set has, is its hub. A set with too many own shingles to link
-   with anything in its regions leaves them; every other set is compared with
-   the best hub it meets, which connects most groups.
-3. *Windows.* The members not connected to the bulk of their region become
+   non-empty ones. Documents that agree on no cell with any other leave here, and
+   so do those with too many own shingles, which no other set has.
+2. *Regions.* The others order their shingles alike, rarest first. Two linked sets
+   have a shingle in common before too many others have passed, so the sets that
+   hold a shingle that early form a region. An edited copy has its edits first
+   and meets few others, however large its family is.
+3. *Pivots.* The member of a region with the most common shingles is its hub.
+   Every set is compared with the best hub it meets, which connects most groups.
+4. *Windows.* The members not connected to the bulk of their region become
    pivots, and the region is joined with them until all of it is connected or
    compared. The triangle inequality rules out pairs whose distances to one hub
-   differ by more than the linking distance, and own shingles rule out pairs
-   that can't have enough in common.
+   differ by more than the linking distance, and the shingles before the one that
+   two sets share rule out pairs that can't have enough in common.
 
 No link between different components is missed, and no group is expanded into
 all its pairs.
@@ -40,6 +43,8 @@ from ordermill.session import checkpointed
 BROADCAST_ROWS = 1_000_000
 # A region is joined with this many pivots at first, and with so many times more each time it is joined again.
 PIVOTS = 4
+# A bucket holds the shingles of about this many sets at a time.
+BUCKET_SETS = 20_000
 
 
 def _max_difference(size: int, percent: int) -> int:
@@ -94,42 +99,54 @@ def shingle_profile(docs: DataFrame, id_col: str, text_col: str, n: int) -> Data
         profile, f"id {id_type}, n_shingles long, set_id long")
 
 
-def _buckets(df: DataFrame) -> int:
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8)
+def _buckets(df: DataFrame, rows: int) -> int:
+    """Number of buckets for ``rows`` sets, so that the size of one doesn't grow with the table."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // BUCKET_SETS, 8)
 
 
-def _packed(key: np.ndarray, node: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket of the key range, with the keys and nodes that fall into it."""
-    bucket = ((key >> U64(32)) * U64(buckets)) >> U64(32)
+def _bucket(key: np.ndarray, buckets: int) -> np.ndarray:
+    return ((key >> U64(32)) * U64(buckets)) >> U64(32)
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows begins."""
+    new = np.ones(len(columns[0]), bool)
+    if len(new):
+        new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
+def _packed(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the values of each column that fall into it."""
     order = np.argsort(bucket, kind="stable")
-    key, node, bucket = key[order], node[order], bucket[order]
-    at = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))[:len(key)])
-    cut = np.append(at, len(key))[1:]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(bucket[at].astype(np.int32)),
-         pa.array([key[i:j].tobytes() for i, j in zip(at, cut, strict=True)], pa.binary()),
-         pa.array([node[i:j].tobytes() for i, j in zip(at, cut, strict=True)], pa.binary())],
-        ["bucket", "keys", "nodes"])
+    bucket = bucket[order]
+    at = np.flatnonzero(_changes(bucket))
+    cut = np.append(at, len(bucket))[1:]
+    parts = [pa.array([c[i:j].tobytes() for i, j in zip(at, cut, strict=True)], pa.binary())
+             for c in (column[order] for column in columns.values())]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[at].astype(np.int32)), *parts], ["bucket", *columns])
 
 
-def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return (np.frombuffer(b"".join(table.column("keys").to_pylist()), U64),
-            np.frombuffer(b"".join(table.column("nodes").to_pylist()), np.int64))
+def _unpacked(table: pa.Table, **kinds: type) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in kinds.items()]
 
 
-def _regions(docs: DataFrame, text_col: str, n: int, percent: int) -> DataFrame:
-    """(region, node): the sets that agree on a cell, for cells that two or more sets share.
+def _neighbours(docs: DataFrame, text_col: str, n: int, percent: int, buckets: int) -> DataFrame:
+    """(node): the sets that agree on a cell with another one.
 
     Cells travel as packed arrays, one row per task and bucket, and copies of a
-    set are merged before they are sent. Regions with the same members are kept once.
+    set are merged before they are sent.
     """
-    buckets = _buckets(docs)
-
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         keys: list[np.ndarray] = []
         nodes: list[np.ndarray] = []
         held = 0
+
+        def packed() -> pa.RecordBatch:
+            key = np.concatenate(keys)
+            return _packed(_bucket(key, buckets), keys=key, nodes=np.concatenate(nodes))
+
         for batch in batches:
             for _, hashes in shingle_sets(batch.column(0), n):
                 if not len(hashes) or (node := _set_id(hashes)) in seen:
@@ -139,38 +156,34 @@ def _regions(docs: DataFrame, text_col: str, n: int, percent: int) -> DataFrame:
                 nodes.append(np.full(len(keys[-1]), node, np.int64))
                 held += len(keys[-1])
                 if held > 1_000_000:
-                    yield _packed(np.concatenate(keys), np.concatenate(nodes), buckets)
+                    yield packed()
                     keys, nodes, held = [], [], 0
         if keys:
-            yield _packed(np.concatenate(keys), np.concatenate(nodes), buckets)
+            yield packed()
 
     def shared(table: pa.Table) -> pa.Table:
-        key, node = _unpacked(table)
-        order = np.argsort(key)
-        key, node = key[order], node[order]
-        same = key[1:] == key[:-1]
-        meets = np.concatenate((same, [False])) | np.concatenate(([False], same))
-        key, node = key[meets], node[meets]
-        order = np.lexsort((node, key))
-        key, node = key[order], node[order]
-        new = np.concatenate(([True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])))[:len(key)]
-        key, node = key[new], node[new]
-        starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[:len(key)])
-        sizes = np.diff(np.append(starts, len(key)))
-        if not len(starts):
-            return pa.table({"region": pa.array([], pa.int64()), "node": pa.array([], pa.int64())})
-        members = mix(np.add.reduceat(mix(node.view(U64)), starts) + sizes.astype(U64))
-        first = np.zeros(len(starts), bool)
-        first[np.unique(members, return_index=True)[1]] = True
-        keep = np.repeat(first & (sizes > 1), sizes)
-        return pa.table({"region": np.repeat(members, sizes)[keep].view(np.int64), "node": node[keep]})
+        key, node, holders = _holders(*_unpacked(table, keys=U64, nodes=np.int64))
+        return pa.table({"node": np.unique(node[holders > 1])})
 
     return (docs.select(text_col).mapInArrow(cells, "bucket int, keys binary, nodes binary")
-            .groupBy("bucket").applyInArrow(shared, "region long, node long").distinct())
+            .groupBy("bucket").applyInArrow(shared, "node long").distinct())
+
+
+def _holders(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct (key, node) in order of keys, and how many nodes hold the key of each."""
+    order = np.lexsort((node, key))
+    key, node = key[order], node[order]
+    new = _changes(key, node)
+    key, node = key[new], node[new]
+    sizes = np.diff(np.append(np.flatnonzero(_changes(key)), len(key)))
+    return key, node, np.repeat(sizes, sizes)
 
 
 def _member_sets(docs: DataFrame, id_col: str, text_col: str, n: int, wanted: DataFrame) -> DataFrame:
-    """(node, hashes) of the sets in ``wanted`` (id, node), read again from one text of each."""
+    """(node, hashes) of the sets in ``wanted`` (id, node), read again from one text of each.
+
+    Rows that repeat an id give repeated rows.
+    """
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
 
@@ -186,57 +199,92 @@ def _member_sets(docs: DataFrame, id_col: str, text_col: str, n: int, wanted: Da
                      pa.array([f[1] for f in found], pa.binary())], ["node", "hashes"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return (texts.join(wanted, "id").select("node", "text")
-            .mapInArrow(sets, "node long, hashes binary").dropDuplicates(["node"]))
-
+    return texts.join(wanted, "id").select("node", "text").mapInArrow(sets, "node long, hashes binary")
 
-def _only_once(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each key once, with its node, or with 0 where it occurs again or came with 0."""
-    order = np.argsort(key)
-    key, node = key[order], node[order]
-    starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[:len(key)])
-    return key[starts], np.where(np.diff(np.append(starts, len(key))) == 1, node[starts], 0)
-
-
-def _own_shingles(sets: DataFrame) -> DataFrame:
-    """(node, own): how many shingles of a set no other set in ``sets`` has, where there are any.
-
-    A shingle that several sets of a task have is sent once, so frequent ones cost little.
-    Counts of one bucket of shingles travel as packed arrays too, as most sets are in all buckets.
-    """
-    buckets = _buckets(sets)
 
+def _by_shingle(sets: DataFrame, buckets: int, kind: type = U64) -> DataFrame:
+    """The shingles of all sets with their nodes, as packed arrays, one row per bucket and million shingles."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: list[np.ndarray] = []
         nodes: list[np.ndarray] = []
         held = 0
+
+        def packed() -> pa.RecordBatch:
+            key = np.concatenate(keys)
+            return _packed(_bucket(key, buckets), keys=key.astype(kind), nodes=np.concatenate(nodes))
+
         for batch in batches:
             for node, hashes in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 keys.append(np.frombuffer(hashes.as_buffer(), U64))
                 nodes.append(np.full(len(keys[-1]), node, np.int64))
                 held += len(keys[-1])
                 if held > 1_000_000:
-                    yield _packed(*_only_once(np.concatenate(keys), np.concatenate(nodes)), buckets)
+                    yield packed()
                     keys, nodes, held = [], [], 0
         if keys:
-            yield _packed(*_only_once(np.concatenate(keys), np.concatenate(nodes)), buckets)
+            yield packed()
+
+    return sets.select("node", "hashes").mapInArrow(send, "bucket int, keys binary, nodes binary")
+
+
+def _own_shingles(sets: DataFrame, buckets: int = 8) -> DataFrame:
+    """(node, own): how many shingles of a set no other set in ``sets`` has, where there are any.
 
+    Half of each hash is sent. Where that doesn't tell two shingles of a bucket apart, they aren't counted.
+    Counts of one bucket of shingles travel as packed arrays too, as most sets are in all buckets.
+    """
     def count(table: pa.Table) -> pa.Table:
-        _, node = _only_once(*_unpacked(table))
-        node, own = np.unique(node[node != 0], return_counts=True)
-        return pa.Table.from_batches([_packed(node.view(U64), own.astype(np.int64), buckets)])
+        _, node, holders = _holders(*_unpacked(table, keys=np.uint32, nodes=np.int64))
+        node, own = np.unique(node[holders == 1], return_counts=True)
+        return pa.Table.from_batches([_packed(node % buckets, nodes=node, own=own.astype(np.int32))])
 
     def total(table: pa.Table) -> pa.Table:
-        key, own = _unpacked(table)
-        node, at = np.unique(key.view(np.int64), return_inverse=True)
+        node, own = _unpacked(table, nodes=np.int64, own=np.int32)
+        node, at = np.unique(node, return_inverse=True)
         return pa.table({"node": node, "own": np.bincount(at, own, len(node)).astype(np.int64)})
 
-    packed = "bucket int, keys binary, nodes binary"
-    return (sets.select("node", "hashes").mapInArrow(send, packed)
-            .groupBy("bucket").applyInArrow(count, packed)
+    return (_by_shingle(sets, buckets, np.uint32).groupBy("bucket").applyInArrow(count, "bucket int, nodes binary, own binary")
             .groupBy("bucket").applyInArrow(total, "node long, own long"))
 
 
+def _regions(sets: DataFrame, sizes: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """(region, node, size, common, typical): the sets that hold a shingle early, rarest shingles first.
+
+    ``sizes`` has node and size of every set. ``common`` is the most a set can share with another when this
+    shingle is the first they share: itself and all that follow. A set whose shingles many others hold has a
+    high ``typical``. Linked sets meet in the region of the first shingle they share.
+    """
+    def count(table: pa.Table) -> pa.Table:
+        key, node, holders = _holders(*_unpacked(table, keys=U64, nodes=np.int64))
+        met = holders > 1
+        shingle, node, holders = key[met].view(np.int64), node[met], np.minimum(holders[met], 65535).astype(np.uint16)
+        order = np.argsort(node, kind="stable")
+        node = node[order]
+        return pa.Table.from_batches([
+            _packed(node % buckets, nodes=node, shingles=shingle[order], holders=holders[order])])
+
+    def early(known: pa.Table, table: pa.Table) -> pa.Table:
+        node, shingle, holders = _unpacked(table, nodes=np.int64, shingles=np.int64, holders=np.uint16)
+        order = np.lexsort((shingle, holders, node))
+        node, shingle, holders = node[order], shingle[order], holders[order]
+        starts = np.flatnonzero(_changes(node))
+        held = np.diff(np.append(starts, len(node)))
+        after = np.repeat(starts + held, held) - np.arange(len(node))
+        names, size = known.column("node").to_numpy(), known.column("size").to_numpy()
+        order = np.argsort(names)
+        size = size[order][np.searchsorted(names[order], node)] if len(node) else np.zeros(0, np.int64)
+        typical = np.repeat(np.add.reduceat(np.log(holders.astype(float)), starts), held) / size if len(node) else np.zeros(0)
+        keep = 100 * after >= percent * size
+        return pa.table({"region": shingle[keep], "node": node[keep], "size": size[keep], "common": after[keep],
+                         "typical": typical[keep]})
+
+    shared = _by_shingle(sets, buckets).groupBy("bucket").applyInArrow(
+        count, "bucket int, nodes binary, shingles binary, holders binary")
+    known = sizes.select(F.pmod("node", F.lit(buckets)).cast("int").alias("bucket"), "node", "size")
+    return known.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(
+        early, "region long, node long, size long, common long, typical double")
+
+
 def _pairs(met: DataFrame) -> DataFrame:
     """Distinct (a, b) of the (node, pivot) that met, the smaller first."""
     return met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
@@ -255,9 +303,12 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(common, pa.int64()),
                  pa.array(total, pa.int64())], ["a", "b", "common", "total"])
 
-    left = sets.select(F.col("node").alias("a"), F.col("hashes").alias("left"))
+    pairs = pairs.transform(checkpointed)
+    few = F.broadcast if pairs.count() <= BROADCAST_ROWS else lambda df: df
+    left = (sets.join(few(pairs.select(F.col("a").alias("node"))), "node", "left_semi")
+            .select(F.col("node").alias("a"), F.col("hashes").alias("left")))
     right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("right"))
-    return (pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")
+    return (right.join(few(pairs), "b").join(left, "a").select("a", "b", "left", "right")
             .mapInArrow(sizes, "a long, b long, common long, total long"))
 
 
@@ -274,51 +325,53 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     table gives an empty result.
     """
     profile = shingle_profile(docs, id_col, text_col, n).transform(checkpointed)
-    regions = _regions(docs, text_col, n, percent).transform(checkpointed)
+    buckets = _buckets(docs, profile.count())
     wanted = (profile.where("set_id is not null and id is not null").groupBy(F.col("set_id").alias("node"))
               .agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"))
-              .join(regions.select("node").distinct(), "node").transform(checkpointed))
+              .join(_neighbours(docs, text_col, n, percent, buckets), "node").transform(checkpointed))
     sets = _member_sets(docs, id_col, text_col, n, wanted.select("id", "node")).transform(checkpointed)
     # What a set can have in common with others is at most its shingles that are not its own.
-    facts = (wanted.join(_own_shingles(sets), "node", "left")
-             .select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")))
-    members = regions.join(facts, "node").transform(checkpointed)
-    smallest = members.groupBy("region").agg(F.min("size").alias("least"))
-    union = F.col("size") + F.greatest("least", "common") - F.col("common")
-    members = (members.join(smallest, "region").where(100 * F.col("common") >= percent * union)
-               .drop("least").transform(checkpointed))
-    hubs = members.groupBy("region").agg(
-        F.min(F.struct((1 - F.col("common") / F.col("size")).alias("share"), F.col("node").alias("hub"))).alias("best"))
-    nearest = (members.join(hubs, "region").groupBy("node").agg(F.min("best").alias("best"))
-               .select("node", F.col("best.hub").alias("hub")))
+    common = F.col("size") - F.coalesce("own", F.lit(0))
+    able = (wanted.join(_own_shingles(sets, buckets), "node", "left").where(100 * common >= percent * F.col("size"))
+            .select("node", "size").transform(checkpointed))
+    regions = _regions(sets.join(able, "node", "left_semi"), able, percent, buckets).transform(checkpointed)
+    hubs = (regions.groupBy("region").agg(F.max(F.struct("typical", F.col("node").alias("hub"))).alias("best"),
+                                          F.count(F.lit(1)).alias("n"))
+            .where("n > 1").drop("n").transform(checkpointed))
+    members = regions.drop("typical").join(hubs, "region").transform(checkpointed)
+    nearest = members.groupBy("node").agg(F.max("best").alias("best")).select("node", F.col("best.hub").alias("hub"))
     compared = _compare(_pairs(nearest.where("node != hub").withColumnRenamed("hub", "pivot")), sets).transform(checkpointed)
     close = lambda found: found.where(100 * F.col("common") >= percent * F.col("total")).select("a", "b")
     links = close(compared)
     labels = connected_components(links)
-    apart = compared.select("a", "b", (1 - F.col("common") / F.col("total")).alias("distance"))
+    apart = compared.select("a", "b", (1 - F.col("common") / F.col("total")).alias("distance")).distinct()
     nearest = (nearest.withColumns({"a": F.least("node", "hub"), "b": F.greatest("node", "hub")})
                .join(apart, ["a", "b"], "left")
-               .select("node", "hub", F.coalesce("distance", F.lit(0.0)).alias("distance")))
-    left = members.join(nearest, "node").transform(checkpointed)
+               .select("node", "hub", F.coalesce("distance", F.lit(0.0)).alias("distance")).transform(checkpointed))
+    left = members.drop("best").join(nearest, "node")
     turns = PIVOTS
-    while not left.isEmpty():
-        known = left.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        parts = known.groupBy("region", "component").agg(F.count(F.lit(1)).alias("part"))
-        live = parts.groupBy("region").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
-        known = (known.join(parts, ["region", "component"]).join(live.select("region"), "region")
+    while True:
+        known = (left.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
                  .transform(checkpointed))
-        order = F.row_number().over(Window.partitionBy("region").orderBy("part", "node"))
-        pivots = (known.withColumn("turn", order).where(F.col("turn") <= turns)
+        bulk = (known.groupBy("region", "component").agg(F.count(F.lit(1)).alias("part"))
+                .groupBy("region").agg(F.max(F.struct("part", "component")).alias("most"), F.count(F.lit(1)).alias("parts"))
+                .where("parts > 1").select("region", F.col("most.component").alias("bulk")).transform(checkpointed))
+        order = F.row_number().over(Window.partitionBy("region").orderBy("node"))
+        pivots = (known.join(bulk, "region").where("component != bulk").withColumn("turn", order)
+                  .where(F.col("turn") <= turns)
                   .select("region", *(F.col(c).alias(f"pivot_{c}") for c in known.columns if c != "region"))
                   .withColumnRenamed("pivot_node", "pivot").transform(checkpointed))
+        if pivots.isEmpty():
+            break
         common = F.least("common", "pivot_common")
         window = F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - percent / 100 + 1e-9
         met = (known.join(pivots, "region").where("component != pivot_component")
                .where(100 * common >= percent * (F.col("size") + F.col("pivot_size") - common))
                .where((F.col("hub") != F.col("pivot_hub")) | window))
         links = links.union(close(_compare(_pairs(met), sets))).transform(checkpointed)
-        left = (known.join(pivots.select("region", F.col("pivot").alias("node")), ["region", "node"], "left_anti")
-                .select(*left.columns).transform(checkpointed))
+        left = (known.join(bulk, "region", "left_semi")
+                .join(pivots.select("region", F.col("pivot").alias("node")), ["region", "node"], "left_anti")
+                .drop("component"))
         labels = connected_components(links)
         turns *= PIVOTS
     grouped = (profile.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")

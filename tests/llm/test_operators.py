@@ -79,6 +79,26 @@ def test_jaccard_groups(docs, texts, n, percent):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_edited_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
+    """A text and 400 copies, of which most have too many edits to link with it; a few others share each edit."""
+    rng = random.Random(5)
+    base = words(rng, 300)
+    texts = [" ".join(base)]
+    for k in range(400):
+        edited = set(rng.sample(range(300), 1 + k // 16))
+        texts.append(" ".join(f"new{i}" if i in edited else w for i, w in enumerate(base)))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted = []
+    compare = jaccard._compare
+    monkeypatch.setattr(jaccard, "_compare", lambda pairs, sets: counted.append(pairs.count()) or compare(pairs, sets))
+    got = {r.doc_id: r.component_id for r in jaccard.jaccard_groups(frame, n=4, percent=85).collect()}
+    sets = [shingles(t, 4) for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a)
+             if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    assert got == dict(enumerate(components(len(sets), links)))
+    assert 5 * sum(counted) < len(texts) * (len(texts) - 1) / 2
+
+
 def test_own_shingles_count_what_no_other_set_has(spark):
     sets = {-5: [1, 2 << 60, 3 << 61], 7: [1, 2 << 60], 9: [1, 5 << 60, 11 << 60], 11: [4]}
     rows = [(node, np.array(s, np.uint64).tobytes()) for node, s in sets.items()]
